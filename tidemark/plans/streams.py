@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import archive
 from tidemark.operators.catalog import tenant_catalog
 from tidemark.session import job_dir
 from tidemark.sources.tables import load
@@ -54,8 +53,9 @@ def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 def stream_archive(spark: SparkSession, root: str) -> DataFrame:
     base = job_dir(spark, "stream_archive")
     run_to_end(jobs.archive_stream(topic_source(spark, root), f"{base}/lake", f"{base}/ckpt", DRAIN))
-    return (archive.read_lake(spark, f"{base}/lake")
-            .select("tenant", "table_name", F.col("report_time").alias("report_day"), F.col("value").alias("payload")))
+    lake = spark.read.schema("value string, tenant string, table_name string, report_time string").text(f"{base}/lake")
+    return lake.select("tenant", "table_name", F.col("report_time").cast("date").alias("report_day"),
+                       F.col("value").alias("payload"))
 
 
 def stream_table_counts(spark: SparkSession, root: str) -> DataFrame:

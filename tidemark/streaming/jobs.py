@@ -30,9 +30,13 @@ def capture_topics(source: DataFrame, path: str, checkpoint: str, trigger=None)
 
 
 def archive_stream(source: DataFrame, lake: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Append each strict line's payload under tenant/table_name/report_time of its raw folder day."""
+    """Append each strict line's payload under tenant/table_name/report_time of its raw folder day.
+
+    The streaming text sink takes partition values as text, so the day is
+    written as ``yyyy-MM-dd``; reading the lake with its schema gives a date again.
+    """
     rows = split_tag(source).select(F.col("payload").alias("value"), "tenant", "table_name",
-                                    F.col("report_day").alias("report_time"))
+                                    F.date_format("report_day", "yyyy-MM-dd").alias("report_time"))
     return (rows.writeStream.format("text").partitionBy(*LAKE_PARTITIONS).option("path", lake)
             .option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start())
 
