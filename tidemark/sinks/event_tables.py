@@ -51,7 +51,7 @@ def typed_table(rows: DataFrame, columns: list[str], data_types: list[str]) -> D
 
 
 def write_event_tables(spark: SparkSession, log_path: str, tables_root: str, catalog: DataFrame,
-                       present: list[tuple[str, str]], batch_col: str, batch_value=None, threads: int = 8,
+                       present: list[tuple[str, str]], batch_col: str, batch_value=None, threads: int = 16,
                        jdbc: dict | None = None) -> list[tuple[str, str]]:
     """Typed writes for each (tenant, table) in ``present``, from its own folder of the ingest log.
 
@@ -72,7 +72,8 @@ def write_event_tables(spark: SparkSession, log_path: str, tables_root: str, cat
         if batch_value is None:
             rows = spark.read.option("basePath", folder).parquet(folder)
         else:
-            rows = spark.read.parquet(f"{folder}/{batch_col}={batch_value}").withColumn(batch_col, F.lit(batch_value))
+            rows = (spark.read.schema("fields map<string,string>").parquet(f"{folder}/{batch_col}={batch_value}")
+                    .withColumn(batch_col, F.lit(batch_value)))
         cols, types = specs[key]
         typed = typed_table(rows.select("fields", batch_col), cols, types)
         if jdbc:
