@@ -33,7 +33,7 @@ def _overwrite(df: DataFrame, path: str, parts: list[str], fmt: str = "parquet")
 
 def write_ingest_log(loaded: DataFrame, path: str, batch_col: str) -> None:
     """Map-form loaded rows under tenant/table_name/<batch_col>."""
-    cols = [c for c in LOG_COLUMNS if c in loaded.columns]
+    cols = [c for c in LOG_COLUMNS if c in loaded.columns and c != batch_col]
     _overwrite(loaded.select(*cols, batch_col).hint("rebalance", "tenant", "table_name", batch_col),
                path, ["tenant", "table_name", batch_col])
 
