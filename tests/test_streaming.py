@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import archive, ingest, traffic
 from tidemark.operators.catalog import tenant_catalog
+from tidemark.sinks import event_tables
 from tidemark.sources.topics import TOPIC_TABLE_SCHEMA, WEB_HITS_SCHEMA, file_topics
 from tidemark.streaming import jobs
 from tidemark.streaming.ingest import IngestTargets, run_to_end, start_ingest
@@ -76,8 +77,10 @@ def test_ingest_restart_equals_batch(spark, scratch):
     counts = spark.read.parquet(targets.metrics).groupBy("tenant").agg(F.sum("accepted")).first()
     assert counts[1] == 7
     assert spark.read.parquet(targets.metrics).select("batch_id").distinct().count() == 4
-    typed = spark.read.parquet(f"{targets.tables}/t1/coin_flow")
+    typed = event_tables.read_event_table(spark, targets.log, "t1", "coin_flow",
+                                          ["event_time", "account_id", "note"], ["bigint", "bigint", "varchar"])
     assert typed.where("note = 'b c'").count() == 1 and dict(typed.dtypes)["account_id"] == "bigint"
+    assert typed.count() == 5 and typed.where("note = '100%'").count() == 1
     reasons = Counter(r.reason for r in spark.read.parquet(targets.audit).collect())
     assert reasons == Counter({"malformed": 2, "empty_payload": 1, "decode_error": 1})
 

@@ -105,10 +105,11 @@ def replay_folders(spark: SparkSession, lines: DataFrame, catalog: DataFrame, ou
                    folders: list[tuple[str, str]] | None = None) -> IngestTargets:
     """Reload raw lake folders (tenant, report_day) with the ingest rules.
 
-    Every output is partitioned by ``report_day`` under its tenant and
-    table, and a replay overwrites exactly the folders it reads, so each
-    tenant-day folder is reloaded as a unit and replaying it again changes
-    nothing.  All chosen folders go through one pass.
+    The event dataset is partitioned by tenant, table and ``report_day``, and
+    the audit by tenant and ``report_day``; a replay overwrites exactly the
+    partitions of the folders it reads, so each tenant-day folder is
+    reloaded as a unit and replaying it again changes nothing.  All chosen
+    folders go through one pass and one write.
     """
     if folders is not None:
         keys = spark.createDataFrame([(t, str(d)) for t, d in folders], "tenant string, day string") \
@@ -117,10 +118,7 @@ def replay_folders(spark: SparkSession, lines: DataFrame, catalog: DataFrame, ou
     targets = IngestTargets(out)
     judged = ingest.judge_lines(lines, catalog).persist()
     try:
-        loaded = ingest.with_fields(judged)
-        event_tables.write_ingest_log(loaded, targets.log, "report_day")
-        present = [(r.tenant, r.table_name) for r in loaded.select("tenant", "table_name").distinct().collect()]
-        event_tables.write_event_tables(spark, targets.log, targets.tables, catalog, present, "report_day")
+        event_tables.write_events(ingest.with_fields(judged), targets.log, catalog, "report_day")
         audit = (judged.withColumn("reason", ingest.audit_reason(judged)).where(F.col("reason").isNotNull())
                  .select("tenant", "kafka_partition", "kafka_offset", "reason", "value", "report_day"))
         (audit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -132,21 +130,18 @@ def replay_folders(spark: SparkSession, lines: DataFrame, catalog: DataFrame, ou
 
 def batch_replay_load(spark: SparkSession, root: str) -> DataFrame:
     targets = replay_folders(spark, _lines(spark, root), _catalog(spark, root), job_dir(spark, "batch_replay"))
-    return (event_tables.read_ingest_log(spark, targets.log)
+    return (event_tables.read_events(spark, targets.log)
             .groupBy("tenant", "report_day", "table_name")
             .agg(F.count("*").alias("loaded"), F.count_if("raw").alias("raw_rows")))
 
 
 def multi_table_sink(spark: SparkSession, root: str) -> DataFrame:
-    """One mixed batch (the whole topic table) appended to every tenant table it touches.
+    """One mixed batch (the whole topic table) appended to every tenant table it touches, in one write.
 
-    Returns, per tenant table written, the rows now in its typed table and
-    its typed column count, read back from the written tables.
+    Returns, per tenant table written, its rows and typed column count, read
+    back from the written event dataset.
     """
     catalog = _catalog(spark, root)
     targets = IngestTargets(job_dir(spark, "multi_table_sink"))
     process_batch(spark, _lines(spark, root), 0, CatalogCache(lambda: catalog), targets)
-    written = [(r.tenant, r.table_name) for r in event_tables.read_ingest_log(spark, targets.log)
-               .select("tenant", "table_name").distinct().collect()]
-    return spark.createDataFrame(event_tables.table_row_counts(spark, targets.tables, written),
-                                 "tenant string, table_name string, rows bigint, columns int")
+    return event_tables.table_row_counts(spark, targets.log, catalog)

@@ -1,29 +1,92 @@
-"""Landing loaded log rows: the bound-field log, the typed per-table event tables, the audit and metrics.
-
-A batch is written in two steps so that the work stays linear in the rows
-however many tables a tenant has:
-
-1. one write of the loaded rows in map form, partitioned by tenant and
-   table (the *ingest log*);
-2. per (tenant, table) present, a typed copy read back from its own folder
-   of the ingest log, so each table reads only its own rows.
-
-The typed writes run concurrently from a small thread pool.  Every write is
-keyed by a batch partition and replaces only that partition, so replaying a
-batch replaces its own output instead of adding to it.
+"""Landing loaded log rows: the event dataset, the audit and the per-batch metrics.
+
+Tenants have a couple of hundred event tables between them.  Writing each
+table separately would mean hundreds of Spark jobs per micro-batch, so a
+batch is landed in **one** write: an event dataset partitioned by tenant,
+table and batch.  Each row keeps its bound ``fields`` map (the text as
+received) and one typed column per catalog column, named ``column__type``
+(``gold_after__bigint``), so columns of different tables never clash and a
+column's stored type never changes.  Parquet stores the other tables' empty
+columns almost for free.  A tenant table is then a partition-pruned read
+that renames its own typed columns back (``read_event_table``).
+
+Writes replace only the partitions they produce, so replaying a batch (or a
+raw-lake folder) replaces its own rows instead of adding to them.  A JDBC
+target instead gets one append per table present, at most 1000 rows per
+database batch; that path stays at-least-once unless the database
+deduplicates.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.ingest import typed_value
+from tidemark.operators.ingest import DATETIME_TEXT, value_fits
 
 LOG_COLUMNS = ["tenant", "table_name", "kafka_partition", "kafka_offset", "kafka_ts", "report_day",
                "event_time", "raw", "fields"]
+STORAGE_TYPES = {"int": "int", "bigint": "bigint", "double": "double", "date": "date", "datetime": "timestamp"}
+
+
+def storage_type(data_type: str) -> str:
+    """The Spark type a catalog type is stored as; text-like and unknown types are strings."""
+    return STORAGE_TYPES.get(data_type, "string")
+
+
+def stored_name(column: str, data_type: str) -> str:
+    return f"{column}__{storage_type(data_type)}"
+
+
+def typed_text(x: Column, data_type: Column, target: str) -> Column:
+    """``x`` as ``target`` when its row's catalog type stores as ``target``; empty or ill-typed is NULL."""
+    ok = (x != "") & value_fits(x, data_type)
+    if target == "int":
+        return F.when((data_type == "int") & ok, x.try_cast("int"))
+    if target == "bigint":
+        return F.when((data_type == "bigint") & ok, x.try_cast("bigint"))
+    if target == "double":
+        return F.when((data_type == "double") & ok, x.try_cast("double"))
+    if target == "date":
+        return F.when((data_type == "date") & ok, F.try_to_date(x, "yyyy-MM-dd"))
+    if target == "timestamp":
+        return F.when((data_type == "datetime") & x.rlike(DATETIME_TEXT),
+                      F.try_to_timestamp(x, F.lit("yyyy-MM-dd HH:mm:ss")))
+    return F.when(~data_type.isin(list(STORAGE_TYPES)) & (x != ""), x)
+
+
+def wide_columns(catalog: DataFrame) -> list[tuple[str, str]]:
+    """Every (column, storage type) pair of the catalog; metadata-sized, so collected."""
+    pairs = set()
+    for r in catalog.select("columns", "data_types").collect():
+        pairs.update((c, storage_type(t)) for c, t in zip(r.columns, r.data_types))
+    return sorted(pairs)
+
+
+def with_typed_columns(rows: DataFrame, wide: list[tuple[str, str]]) -> DataFrame:
+    """Add one typed column per (column, storage type), read from the row's own paired columns.
+
+    Each row's paired fields are converted once per storage type (one
+    ``transform`` each); the wide columns are then positional lookups, so the
+    generated code stays small however many tables the catalog has.
+    """
+    targets = sorted({t for _, t in wide})
+    pairs = F.arrays_zip(F.col("values").alias("v"), F.col("data_types").alias("t"))
+
+    def convert(target):
+        return lambda e: typed_text(e["v"], e["t"], target)
+
+    staged = rows.withColumns({f"_as_{t}": F.transform(pairs, convert(t)) for t in targets})
+    names = sorted({c for c, _ in wide})
+    staged = staged.withColumns({f"_pos_{i}": F.array_position("columns", c).cast("int")
+                                 for i, c in enumerate(names)})
+    index = {c: i for i, c in enumerate(names)}
+    typed = {f"{c}__{t}": F.when(F.col(f"_pos_{index[c]}") > 0,
+                                 F.try_element_at(f"_as_{t}", F.col(f"_pos_{index[c]}"))) for c, t in wide}
+    return (staged.withColumns(typed)
+            .drop(*[f"_as_{t}" for t in targets], *[f"_pos_{i}" for i in range(len(names))]))
 
 
 def _overwrite(df: DataFrame, path: str, parts: list[str], fmt: str = "parquet") -> None:
@@ -31,72 +94,54 @@ def _overwrite(df: DataFrame, path: str, parts: list[str], fmt: str = "parquet")
      .partitionBy(*parts).format(fmt).save(path))
 
 
-def write_ingest_log(loaded: DataFrame, path: str, batch_col: str) -> None:
-    """Map-form loaded rows under tenant/table_name/<batch_col>."""
-    cols = [c for c in LOG_COLUMNS if c in loaded.columns and c != batch_col]
-    _overwrite(loaded.select(*cols, batch_col).hint("rebalance", "tenant", "table_name", batch_col),
-               path, ["tenant", "table_name", batch_col])
+def write_events(judged_loaded: DataFrame, path: str, catalog: DataFrame, batch_col: str) -> None:
+    """Land loaded rows (with their ``columns``, ``data_types`` and ``values``) in one write."""
+    cols = [c for c in LOG_COLUMNS if c in judged_loaded.columns and c != batch_col]
+    wide = wide_columns(catalog)
+    rows = with_typed_columns(judged_loaded, wide).select(*cols, *[f"{c}__{t}" for c, t in wide], batch_col)
+    _overwrite(rows.hint("rebalance", "tenant", "table_name", batch_col), path, ["tenant", "table_name", batch_col])
 
 
-def read_ingest_log(spark: SparkSession, path: str) -> DataFrame:
+def read_events(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def typed_table(rows: DataFrame, columns: list[str], data_types: list[str]) -> DataFrame:
-    """Rows of one table with one typed column per catalog column (absent fields NULL)."""
-    return rows.select(*[typed_value(F.try_element_at("fields", F.lit(c)), t).alias(c)
-                         for c, t in zip(columns, data_types)],
-                       *[c for c in rows.columns if c not in ("fields", "tenant", "table_name")
-                         and c not in columns])
+def read_event_table(spark: SparkSession, path: str, tenant: str, table: str, columns: list[str],
+                     data_types: list[str], batch_col: str = "batch_id") -> DataFrame:
+    """One tenant table with its catalog column names and types, pruned to its own partition folders."""
+    stored = [(c, stored_name(c, t), storage_type(t)) for c, t in zip(columns, data_types)]
+    events = spark.read.option("mergeSchema", "true").parquet(path)
+    present = set(events.columns)
+    picked = [F.col(s).alias(c) if s in present else F.lit(None).cast(st).alias(c) for c, s, st in stored]
+    return (events.where((F.col("tenant") == tenant) & (F.col("table_name") == table))
+            .select(*picked, "kafka_partition", "kafka_offset", batch_col))
 
 
-def write_event_tables(spark: SparkSession, log_path: str, tables_root: str, catalog: DataFrame,
-                       present: list[tuple[str, str]], batch_col: str, batch_value=None, threads: int = 16,
-                       jdbc: dict | None = None) -> list[tuple[str, str]]:
-    """Typed writes for each (tenant, table) in ``present``, from its own folder of the ingest log.
+def write_event_tables_jdbc(spark: SparkSession, events: str, catalog: DataFrame, present: list[tuple[str, str]],
+                            url: str, properties: dict, batch_col: str, batch_value, threads: int = 8) -> None:
+    """Append one batch of each present tenant table to its database, at most 1000 rows per round trip.
 
-    With ``batch_value`` only that batch partition is read and replaced;
-    without it every ``batch_col`` partition of the table is.  ``present``
-    is bounded by the catalog.  With ``jdbc`` (url and properties) rows are
-    appended to the tenant database in batches of at most 1000 statements;
-    otherwise they go to Parquet under ``tables_root``.
+    ``url`` may name ``{tenant}``; the tables run concurrently from a small thread pool.
     """
-    wanted = {(t, n) for t, n in present}
     specs = {(r.tenant, r.table_name): (list(r.columns), list(r.data_types))
-             for r in catalog.select("tenant", "table_name", "columns", "data_types").collect()
-             if (r.tenant, r.table_name) in wanted}
+             for r in catalog.select("tenant", "table_name", "columns", "data_types").collect()}
 
     def one(key):
-        tenant, table = key
-        folder = f"{log_path}/tenant={tenant}/table_name={table}"
-        if batch_value is None:
-            rows = spark.read.option("basePath", folder).parquet(folder)
-        else:
-            rows = (spark.read.schema("fields map<string,string>").parquet(f"{folder}/{batch_col}={batch_value}")
-                    .withColumn(batch_col, F.lit(batch_value)))
         cols, types = specs[key]
-        typed = typed_table(rows.select("fields", batch_col), cols, types)
-        if jdbc:
-            (typed.drop(batch_col).write.mode("append").option("batchsize", 1000)
-             .jdbc(jdbc["url"].format(tenant=tenant), table, properties=jdbc.get("properties", {})))
-        else:
-            _overwrite(typed, f"{tables_root}/{tenant}/{table}", [batch_col])
-        return key
+        table = (read_event_table(spark, events, key[0], key[1], cols, types, batch_col)
+                 .where(F.col(batch_col) == batch_value).select(*cols))
+        table.write.mode("append").option("batchsize", 1000).jdbc(url.format(tenant=key[0]), key[1],
+                                                                  properties=properties)
 
     with ThreadPoolExecutor(max_workers=threads) as pool:
-        return list(pool.map(one, sorted(specs)))
+        list(pool.map(one, [k for k in sorted(present) if k in specs]))
 
 
-def table_row_counts(spark: SparkSession, tables_root: str, tables: list[tuple[str, str]],
-                     threads: int = 8) -> list[tuple[str, str, int, int]]:
-    """(tenant, table, rows, typed columns) of written typed tables, counted concurrently."""
-    def one(key):
-        tenant, table = key
-        df = spark.read.parquet(f"{tables_root}/{tenant}/{table}")
-        return tenant, table, df.count(), len(df.columns) - 1
-
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        return list(pool.map(one, sorted(tables)))
+def table_row_counts(spark: SparkSession, events: str, catalog: DataFrame) -> DataFrame:
+    """Rows and typed column count of every tenant table present in the event dataset."""
+    counts = read_events(spark, events).groupBy("tenant", "table_name").agg(F.count("*").alias("rows"))
+    return counts.join(catalog.select("tenant", "table_name", F.col("n_columns").cast("int").alias("columns")),
+                       ["tenant", "table_name"])
 
 
 def write_audit(judged_with_reason: DataFrame, path: str, batch_col: str) -> None:

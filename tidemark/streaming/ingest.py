@@ -1,9 +1,9 @@
 """Streaming ingest of the tenants' log topics into their event tables.
 
 Every micro-batch goes through ``foreachBatch``: it is judged once against
-the broadcast catalog, persisted, and then written as the ingest log, the
-typed event tables, the audit of rejected and flagged lines, and per-tenant
-counts.  All outputs are partitioned by ``batch_id`` and a batch overwrites
+the broadcast catalog, persisted, and then written as the event dataset
+(bound fields plus typed columns of every tenant table, one write), the
+audit of rejected and flagged lines, and per-tenant counts.  All outputs are partitioned by ``batch_id`` and a batch overwrites
 only its own partition, so a batch replayed after a failure replaces what
 it wrote before: together with the checkpoint this gives each input row
 exactly once in the file outputs.  (A JDBC target stays at-least-once
@@ -41,11 +41,7 @@ class IngestTargets:
 
     @property
     def log(self) -> str:
-        return f"{self.root}/ingest_log"
-
-    @property
-    def tables(self) -> str:
-        return f"{self.root}/event_tables"
+        return f"{self.root}/events"
 
     @property
     def audit(self) -> str:
@@ -85,8 +81,8 @@ def _as_of_midnight():
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, catalogs: CatalogCache,
-                  targets: IngestTargets, typed: bool = True, refresh_by_day: bool = False,
-                  jdbc: dict | None = None) -> None:
+                  targets: IngestTargets, refresh_by_day: bool = False, jdbc: dict | None = None) -> None:
+    """Land one micro-batch; with ``jdbc`` (url, properties) the tenant tables also get the rows."""
     days = []
     if refresh_by_day:
         days = [r[0] for r in batch.select(local_day_of_ts(F.col("kafka_ts")).alias("d")).distinct().collect()]
@@ -98,11 +94,11 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, catalogs
     judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         loaded = with_fields(judged)
-        event_tables.write_ingest_log(loaded, targets.log, "batch_id")
-        if typed:
+        event_tables.write_events(loaded, targets.log, catalog, "batch_id")
+        if jdbc:
             present = [(r.tenant, r.table_name) for r in loaded.select("tenant", "table_name").distinct().collect()]
-            event_tables.write_event_tables(spark, targets.log, targets.tables, catalog, present,
-                                            "batch_id", batch_id, jdbc=jdbc)
+            event_tables.write_event_tables_jdbc(spark, targets.log, catalog, present, jdbc["url"],
+                                                 jdbc.get("properties", {}), "batch_id", batch_id)
         audit = (judged.withColumn("reason", audit_reason(judged)).where(F.col("reason").isNotNull())
                  .select("tenant", "kafka_partition", "kafka_offset", "reason", "value", "batch_id"))
         event_tables.write_audit(audit, targets.audit, "batch_id")
@@ -129,13 +125,13 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, catalogs
 
 
 def start_ingest(spark: SparkSession, source: DataFrame, catalog_loader: Callable[[], DataFrame],
-                 targets: IngestTargets, checkpoint: str, trigger: dict | None = None, typed: bool = True,
+                 targets: IngestTargets, checkpoint: str, trigger: dict | None = None,
                  refresh_by_day: bool = False, jdbc: dict | None = None) -> StreamingQuery:
     """Start the ingest stream; ``trigger`` defaults to a 5-second processing-time trigger."""
     catalogs = CatalogCache(catalog_loader)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, batch, batch_id, catalogs, targets, typed, refresh_by_day, jdbc)
+        process_batch(spark, batch, batch_id, catalogs, targets, refresh_by_day, jdbc)
 
     return (source.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or DEFAULT_TRIGGER)).start())
