@@ -35,6 +35,12 @@ def medium(data_dir) -> str:
     return f"{data_dir}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd(data_dir) -> str:
+    """A small copy of the tables with extra nulls, repeated rows and repeated keys."""
+    return f"{data_dir}/odd"
+
+
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -19,7 +19,7 @@ def _tables(root):
     return lines, catalog
 
 
-@pytest.mark.parametrize("folder", ["small", "medium"])
+@pytest.mark.parametrize("folder", ["small", "medium", "odd"])
 def test_loaded_rows_match_brute_force(spark, request, folder):
     root = request.getfixturevalue(folder)
     lines, catalog = _tables(root)
@@ -35,7 +35,7 @@ def test_loaded_rows_match_brute_force(spark, request, folder):
     assert got == want
 
 
-@pytest.mark.parametrize("folder", ["small", "medium"])
+@pytest.mark.parametrize("folder", ["small", "medium", "odd"])
 def test_audit_matches_brute_force(spark, request, folder):
     root = request.getfixturevalue(folder)
     lines, catalog = _tables(root)

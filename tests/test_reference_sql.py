@@ -28,7 +28,7 @@ def _jobs():
 
 JOBS = _jobs()
 CASES = [(n, "small") for n in sorted(REFERENCE_SQL)] + \
-        [(n, "medium") for n in sorted(REFERENCE_SQL) if n not in LAKE_JOBS]
+        [(n, f) for f in ("medium", "odd") for n in sorted(REFERENCE_SQL) if n not in LAKE_JOBS]
 
 
 def test_every_statement_names_a_job():
