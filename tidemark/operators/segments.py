@@ -43,39 +43,60 @@ def complete_profiles(features: DataFrame) -> DataFrame:
     return features.na.drop(subset=["id", *PROFILE_FEATURES])
 
 
-def _sq_dist(centre, features) -> Column:
-    return sum(((F.col(f) - F.lit(float(c))) ** 2 for f, c in zip(features, centre)), F.lit(0.0))
-
-
 def nearest_centre(centres: dict[int, list[float]], features=PROFILE_FEATURES) -> Column:
-    """The label of the nearest centre; ties go to the first listed (smallest label)."""
+    """The label of the nearest centre; ties go to the first listed (smallest label).
+
+    The centres are one constant array (k x d values, the model's size), and
+    the distances one ``transform`` over it, so the expression stays small
+    for any k and needs no new generated code when the centres change.
+    """
     labels = sorted(centres)
-    dists = F.array(*[_sq_dist(centres[c], features) for c in labels])
+    point = F.array(*[F.col(f).cast("double") for f in features])
+    table = F.array(*[F.array(*[F.lit(float(x)) for x in centres[c]]) for c in labels])
+
+    def sq_dist(centre):
+        return F.aggregate(F.zip_with(centre, point, lambda a, b: (a - b) * (a - b)), F.lit(0.0),
+                           lambda acc, x: acc + x)
+
+    dists = F.transform(table, sq_dist)
     pos = F.array_position(dists, F.array_min(dists)).cast("int")
     return F.element_at(F.array(*[F.lit(c) for c in labels]), pos)
 
 
 def kmeans_segments(points: DataFrame, k: int = 35, seed: int = 1, features=PROFILE_FEATURES,
-                    max_rounds: int = 500) -> DataFrame:
-    """``id`` and ``cluster`` in 0..k-1 for every point, at a fixed point of Lloyd's algorithm."""
-    shared_dir(points.sparkSession)
+                    max_iter: int = 300, max_rounds: int = 1000) -> DataFrame:
+    """``id`` and ``cluster`` in 0..k-1 for every point, at a fixed point of Lloyd's algorithm.
+
+    MLlib runs its Lloyd iterations to convergence (``tol=0``), then each
+    check round is two small jobs over the persisted points: the means of the
+    current assignment (at most ``k`` rows reach the driver) and the number of
+    points whose nearest mean differs from their cluster.  Usually one round
+    confirms the fixed point; otherwise the rounds continue from those means.
+    The assignment depends only on the points and literal centres, so the plan
+    does not grow from round to round.
+    """
     features = list(features)
-    vec = VectorAssembler(inputCols=features, outputCol="_v").transform(points)
-    model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=50).fit(vec)
-    centres = {i: list(map(float, c)) for i, c in enumerate(model.clusterCenters())}
-    df = points.withColumn("cluster", nearest_centre(centres, features)).checkpoint()
-    for rounds in range(max_rounds):
-        means = df.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in features]).collect()
-        centres = {r["cluster"]: [r[f] for f in features] for r in means}
-        step = df.withColumn("_next", nearest_centre(centres, features)).checkpoint()
-        changed = step.where(F.col("_next") != F.col("cluster")).count()
-        df = step.drop("cluster").withColumnRenamed("_next", "cluster")
-        if changed == 0:
-            log.info("k-means settled after %d Lloyd rounds", rounds + 1)
-            break
-    else:
-        log.warning("k-means still moving after %d Lloyd rounds", max_rounds)
-    return df.select("id", F.col("cluster").cast("int").alias("cluster"))
+    shared_dir(points.sparkSession)
+    pts = points.select("id", *features).persist()
+    try:
+        vec = VectorAssembler(inputCols=features, outputCol="_v").transform(pts)
+        model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=max_iter, tol=0.0).fit(vec)
+        centres = {i: list(map(float, c)) for i, c in enumerate(model.clusterCenters())}
+        for rounds in range(max_rounds):
+            current = nearest_centre(centres, features)
+            means = (pts.groupBy(current.alias("cluster"))
+                     .agg(*[F.avg(f).alias(f) for f in features]).collect())
+            nxt = {r["cluster"]: [r[f] for f in features] for r in means}
+            changed = pts.where(current != nearest_centre(nxt, features)).count()
+            centres = nxt
+            if changed == 0:
+                log.info("k-means settled after %d Lloyd rounds", rounds + 1)
+                break
+        else:
+            log.warning("k-means still moving after %d Lloyd rounds", max_rounds)
+        return pts.select("id", nearest_centre(centres, features).cast("int").alias("cluster")).checkpoint()
+    finally:
+        pts.unpersist()
 
 
 def cluster_sizes(assigned: DataFrame) -> DataFrame:
