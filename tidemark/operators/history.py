@@ -71,20 +71,20 @@ def latest_cells(cells: DataFrame) -> DataFrame:
 def upsert(spark: SparkSession, store: str, cells: DataFrame, staging: str, written_at=None) -> list[str]:
     """Write new cells so the latest write per cell wins and untouched days stay as they are.
 
-    New cells are stamped after every version already stored.  Only the
-    touched days are read, merged, staged and swapped in; the list of those
-    days (bounded by the calendar) is returned.
+    New cells are stamped after every stored version of the days they touch
+    (only those days can hold the same cells).  Only the touched days are
+    read, merged, staged and swapped in; the list of those days (bounded by
+    the calendar) is returned.
     """
-    current = read_store(spark, store)
-    newest = current.agg(F.max("written_at")).first()[0]
-    stamp = written_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    if newest is not None and stamp <= newest:
-        stamp = newest + dt.timedelta(seconds=1)
     days = sorted(r[0] for r in cells.select("qualifier").distinct().collect())
     if not days:
         return []
+    touched = read_store(spark, store).where(F.col("qualifier").isin(days))
+    newest = touched.agg(F.max("written_at")).first()[0]
+    stamp = written_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    if newest is not None and stamp <= newest:
+        stamp = newest + dt.timedelta(seconds=1)
     fresh = cells.withColumn("written_at", F.lit(stamp).cast("timestamp"))
-    touched = current.where(F.col("qualifier").isin(days))
     merged = latest_cells(touched.unionByName(fresh.select(*touched.columns)))
     write_store(merged, staging)
     write_store(read_store(spark, staging), store)
