@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timefmt import as_date, local_day, local_midnight
@@ -80,3 +80,27 @@ def daily_retention(snapshots: DataFrame, logins: DataFrame, first_day="2026-03-
     cohorts = reg.groupBy("reg_day").agg(F.count("*").alias("cohort"))
     return (cohorts.join(back, "reg_day", "left")
             .select("reg_day", "cohort", *[F.coalesce(F.col(f"d{k}"), F.lit(0)).alias(f"d{k}") for k in offsets]))
+
+
+def revenue_by_tier(snapshots: DataFrame) -> DataFrame:
+    """Per day and VIP tier (NULL its own tier): distinct accounts, payers and revenue, exact repeats once."""
+    paid = F.col("today_pay_amount") > 0
+    return (snapshots.distinct().groupBy("day", "vip")
+            .agg(F.count_distinct("account_id").alias("accounts"),
+                 F.count_distinct(F.when(paid, F.col("account_id"))).alias("payers"),
+                 F.coalesce(F.sum("today_pay_amount"), F.lit(0.0)).alias("revenue")))
+
+
+def top_line_accounts(lines: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` accounts (producer keys) sending most lines per tenant, with their share of its keyed lines.
+
+    Lines are counted per (tenant, account) with partial aggregation first, so
+    a robot sending a large share of all lines is one row per map task; the
+    ranking window then runs over one row per account.
+    """
+    per_account = (lines.where(F.col("msg_key").isNotNull())
+                   .groupBy("tenant", F.col("msg_key").alias("account")).agg(F.count("*").alias("lines")))
+    rank = F.row_number().over(Window.partitionBy("tenant").orderBy(F.col("lines").desc(), F.col("account")))
+    total = F.sum("lines").over(Window.partitionBy("tenant"))
+    return (per_account.withColumn("rank", rank).withColumn("share", F.round(F.col("lines") / total, 6))
+            .where(F.col("rank") <= n).select("tenant", "rank", "account", "lines", "share"))

@@ -43,7 +43,7 @@ def usable_hits(hits: DataFrame) -> DataFrame:
             .withColumn("day", local_day(F.floor(F.col("sstime") / 1000))))
 
 
-def _flag_keys():
+def flag_keys():
     def key(flag, day, text):
         return F.struct(F.lit(flag).alias("flag"), day.alias("day"), text.alias("text"))
     none = F.lit(None).cast("date")
@@ -53,7 +53,7 @@ def _flag_keys():
 
 def first_hit_ids(hits: DataFrame, order=("sstime", "kafka_partition", "kafka_offset")) -> DataFrame:
     """For each flag, the ids of the hits that come first for their key, as 0/1 columns."""
-    firsts = (hits.select(F.struct(*order).alias("_o"), F.explode(_flag_keys()).alias("_k"))
+    firsts = (hits.select(F.struct(*order).alias("_o"), F.explode(flag_keys()).alias("_k"))
               .groupBy("_k").agg(F.min("_o").alias("_first")))
     return (firsts.select(*[F.col(f"_first.{c}").alias(c) for c in HIT_ID], F.col("_k.flag").alias("flag"))
             .groupBy(*HIT_ID)
@@ -81,3 +81,11 @@ def approx_daily_visitors(hits: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count("*").alias("hits"),
         F.approx_count_distinct("uvid", rsd).alias("visitors"),
         F.approx_count_distinct("cip", rsd).alias("addresses"))
+
+
+def web_sessions(hits: DataFrame) -> DataFrame:
+    """Per visitor session of the distinct usable hits: hits, first and last ``sstime`` and duration in ms."""
+    return (usable_hits(hits).groupBy("uvid", "ssid")
+            .agg(F.count("*").alias("hits"), F.min("sstime").alias("first_sstime"),
+                 F.max("sstime").alias("last_sstime"))
+            .withColumn("duration_ms", F.col("last_sstime") - F.col("first_sstime")))

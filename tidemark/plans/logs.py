@@ -88,6 +88,10 @@ def offset_gaps(spark: SparkSession, root: str) -> DataFrame:
     return telemetry.offset_gaps(_lines(spark, root))
 
 
+def top_line_accounts(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    return telemetry.top_line_accounts(_lines(spark, root), n)
+
+
 def _loaded(spark, root):
     judged = ingest.judge_lines(_lines(spark, root), _catalog(spark, root))
     return ingest.with_fields(judged)

@@ -87,6 +87,10 @@ def daily_active_accounts(spark: SparkSession, root: str) -> DataFrame:
     return telemetry.daily_active_accounts(_snap(spark, root))
 
 
+def revenue_by_tier(spark: SparkSession, root: str) -> DataFrame:
+    return telemetry.revenue_by_tier(_snap(spark, root))
+
+
 def index_labels(spark: SparkSession, root: str) -> DataFrame:
     return classify.index_labels(_snap(spark, root), "vip")
 

@@ -30,3 +30,7 @@ def hourly_traffic_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
     return traffic.approx_daily_visitors(load(spark, root, "web_hits"))
+
+
+def web_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.web_sessions(load(spark, root, "web_hits"))

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.timefmt import local_day
 from tidemark.operators.archive import LAKE_PARTITIONS, split_tag
 from tidemark.operators.ingest import judge_lines, with_fields
-from tidemark.operators.traffic import FLAGS, HIT_ID, _flag_keys, usable_hits
+from tidemark.operators.traffic import FLAGS, HIT_ID, flag_keys, usable_hits
 from tidemark.sinks.event_tables import _overwrite
 from tidemark.sources.topics import TOPIC_COLUMNS
 
@@ -97,7 +97,7 @@ def first_seen_stream(spark: SparkSession, source: DataFrame, root: str, checkpo
         hits = (usable_hits(arrivals.drop("kafka_ts")).join(arrivals.select(*HIT_ID, "kafka_ts"), HIT_ID)
                 .join(seen_hits.select(*HIT_ID), HIT_ID, "left_anti")).persist()
         try:
-            firsts = (hits.select(F.struct("kafka_ts", *HIT_ID).alias("_o"), F.explode(_flag_keys()).alias("_k"))
+            firsts = (hits.select(F.struct("kafka_ts", *HIT_ID).alias("_o"), F.explode(flag_keys()).alias("_k"))
                       .groupBy(F.col("_k.flag").alias("flag"), F.col("_k.day").alias("day"),
                                F.col("_k.text").alias("text"))
                       .agg(F.min("_o").alias("_first"))
