@@ -11,7 +11,10 @@ Rules, in order:
 * ``empty_payload``: nothing after the tag once trailing pipes are removed.
 
 A loaded line pairs its first ``min(fields, columns)`` fields with the first
-columns.  Kept fields are URL-decoded; if any one fails, all stay raw.
+columns.  Kept fields are URL-decoded; if any one fails, all stay raw.  The
+check runs once on the kept fields joined by pipes: an escape is made of
+``%`` and hex digits only, so no match can span two fields and the joined
+text decodes exactly when every field does.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.lines import decodable, payload_fields, strict_line, tag_of, url_decode
 from tidemark.operators.catalog import bounded_broadcast
+from tidemark.operators.parallel import spread_for_cpu
 
 INT_TEXT = r"\A[+-]?[0-9]+\z"
 DOUBLE_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -76,7 +80,7 @@ def judge_lines(lines: DataFrame, catalog: DataFrame, as_of: Column | None = Non
         F.col("columns").alias("_cat_columns"), F.col("data_types").alias("_cat_types"),
         F.col("n_columns").alias("_cat_n"), F.unix_seconds("table_created").alias("_cat_created")))
     value = F.col("value")
-    df = (lines
+    df = (spread_for_cpu(lines)
           .withColumn("_strict", strict_line(value))
           .withColumn("table_name", F.when(F.col("_strict"), tag_of(value)))
           .withColumn("_fields", F.when(F.col("_strict"), payload_fields(value))))
@@ -95,7 +99,7 @@ def judge_lines(lines: DataFrame, catalog: DataFrame, as_of: Column | None = Non
           .withColumn("_kept", F.when(loaded, kept))
           .withColumn("columns", F.when(loaded, F.slice("_cat_columns", 1, k)))
           .withColumn("data_types", F.when(loaded, F.slice("_cat_types", 1, k)))
-          .withColumn("raw", F.when(loaded, ~F.forall("_kept", decodable)))
+          .withColumn("raw", F.when(loaded, ~decodable(F.array_join("_kept", "|"))))
           .withColumn("values", F.when(F.col("raw"), F.col("_kept"))
                       .when(loaded, F.transform("_kept", url_decode))))
     return (df.withColumn("n_columns", F.col("_cat_n"))

@@ -1,0 +1,21 @@
+"""Parallelism for CPU-heavy map-side work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the input arrives in fewer partitions than that.
+
+    A large input split into many files or topic partitions is returned as it
+    is (no shuffle); a few large files, or a micro-batch from a topic with few
+    partitions, get one round-robin exchange so the parsing that follows uses
+    every core.  Streaming DataFrames are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -95,11 +95,18 @@ def _overwrite(df: DataFrame, path: str, parts: list[str], fmt: str = "parquet")
 
 
 def write_events(judged_loaded: DataFrame, path: str, catalog: DataFrame, batch_col: str) -> None:
-    """Land loaded rows (with their ``columns``, ``data_types`` and ``values``) in one write."""
+    """Land loaded rows (with their ``columns``, ``data_types`` and ``values``) in one write.
+
+    The rebalance exchange that spreads the write comes before the typed
+    columns are computed, so it moves the narrow rows and the typing runs in
+    parallel after it.
+    """
     cols = [c for c in LOG_COLUMNS if c in judged_loaded.columns and c != batch_col]
     wide = wide_columns(catalog)
-    rows = with_typed_columns(judged_loaded, wide).select(*cols, *[f"{c}__{t}" for c, t in wide], batch_col)
-    _overwrite(rows.hint("rebalance", "tenant", "table_name", batch_col), path, ["tenant", "table_name", batch_col])
+    narrow = (judged_loaded.select(*cols, "columns", "data_types", "values", batch_col)
+              .hint("rebalance", "tenant", "table_name", batch_col))
+    rows = with_typed_columns(narrow, wide).select(*cols, *[f"{c}__{t}" for c, t in wide], batch_col)
+    _overwrite(rows, path, ["tenant", "table_name", batch_col])
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
