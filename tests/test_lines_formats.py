@@ -73,3 +73,15 @@ def test_delimited_whitespace_libsvm_and_dump(spark, scratch):
     rows = formats.export_dump_by_day(spark, f"{scratch}/d.txt").collect()
     assert sorted((str(r.day), r.middle) for r in rows) == [("2026-03-01", "1,2"), ("2026-03-01", "4,5"),
                                                           ("2026-03-02", "7,8")]
+
+
+def test_raw_text_folders(spark, scratch):
+    from tidemark.sources.raw_logs import read_raw_folder, read_raw_lake
+    for day, text in {"2026-03-30": "a_b|1\nx\n", "2026-03-31": "c_d|2\r\ne_f|3\n"}.items():
+        os.makedirs(f"{scratch}/t1_tslog/reportTime={day}")
+        with open(f"{scratch}/t1_tslog/reportTime={day}/t1-gs1.log", "w", newline="") as fh:
+            fh.write(text)
+    got = sorted((r.source_file, r.value) for r in read_raw_folder(spark, scratch, "t1").collect())
+    assert got == [("t1-gs1.log", "c_d|2"), ("t1-gs1.log", "e_f|3")]
+    days = sorted((str(r.report_day), r.value) for r in read_raw_lake(spark, scratch, "t1").collect())
+    assert days[0] == ("2026-03-30", "a_b|1") and len(days) == 4
