@@ -95,12 +95,15 @@ def top_line_accounts(lines: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` accounts (producer keys) sending most lines per tenant, with their share of its keyed lines.
 
     Lines are counted per (tenant, account) with partial aggregation first, so
-    a robot sending a large share of all lines is one row per map task; the
-    ranking window then runs over one row per account.
+    a robot sending a large share of all lines is one row per map task.  The
+    ranking window holds only ``row_number`` under a ``<= n`` filter, which
+    Spark plans as a per-partition top-n before the shuffle; the tenant totals
+    come from a separate aggregate with one row per tenant.
     """
     per_account = (lines.where(F.col("msg_key").isNotNull())
                    .groupBy("tenant", F.col("msg_key").alias("account")).agg(F.count("*").alias("lines")))
     rank = F.row_number().over(Window.partitionBy("tenant").orderBy(F.col("lines").desc(), F.col("account")))
-    total = F.sum("lines").over(Window.partitionBy("tenant"))
-    return (per_account.withColumn("rank", rank).withColumn("share", F.round(F.col("lines") / total, 6))
-            .where(F.col("rank") <= n).select("tenant", "rank", "account", "lines", "share"))
+    top = per_account.withColumn("rank", rank).where(F.col("rank") <= n)
+    totals = per_account.groupBy("tenant").agg(F.sum("lines").alias("_total"))
+    return (top.join(totals, "tenant")
+            .select("tenant", "rank", "account", "lines", F.round(F.col("lines") / F.col("_total"), 6).alias("share")))
