@@ -7,7 +7,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from ingest_rules import audit, catalog_of, event_time, judge, url_decode
+from ingest_rules import audit, catalog_of, event_time, fits, judge, url_decode
 from tidemark.operators import ingest
 from tidemark.operators.catalog import tenant_catalog
 from tidemark.plans import logs, streams
@@ -98,3 +98,27 @@ def test_url_decode_reference():
     for bad in ["100%", "%E4%B8", "%zz", "%+1", "%ED%A0%80"]:
         with pytest.raises((ValueError, UnicodeDecodeError)):
             url_decode(bad)
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_typed_value_quality_matches_brute_force(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    lines, catalog = _tables(root)
+    want = Counter()
+    for r in lines:
+        reason, cols, values, raw = judge(r["tenant"], r["value"], catalog)
+        if reason is None:
+            tag = r["value"].split("|", 1)[0]
+            for (c, t), v in zip(cols, values):
+                key = (r["tenant"], tag, c, t)
+                want[key + ("values",)] += v != ""
+                want[key + ("stored",)] += v != "" and fits(v, t) and t != "datetime"
+                want[key + ("empty",)] += v == ""
+    got = Counter()
+    for x in logs.typed_value_quality(spark, root).collect():
+        key = (x.tenant, x.table_name, x.column_name, x.data_type)
+        got[key + ("values",)] += x.values
+        got[key + ("stored",)] += x.stored
+        got[key + ("empty",)] += x.empty
+        assert x.rejected == x.values - x.stored
+    assert +got == +want

@@ -174,3 +174,26 @@ def field_count_drift(lines: DataFrame, catalog: DataFrame) -> DataFrame:
                  F.count_if(n < c).alias("short"),
                  F.count_if(n == c).alias("exact"),
                  F.count_if(n > c).alias("long")))
+
+
+def typed_value_quality(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per tenant table column: non-empty values received, values stored typed, and values rejected.
+
+    A value is stored typed when it fits its catalog type (text types take
+    anything non-empty; ``datetime`` takes ``yyyy-MM-dd HH:mm:ss``); empty and
+    ill-typed values are stored as NULL.  Rows that stay raw are judged on
+    their raw text, as they are stored.
+    """
+    judged = judge_lines(lines, catalog).where(F.col("reason").isNull())
+    pairs = F.arrays_zip(F.col("columns").alias("c"), F.col("data_types").alias("t"), F.col("values").alias("v"))
+    cells = judged.select("tenant", "table_name", F.explode(pairs).alias("p")).select(
+        "tenant", "table_name", F.col("p.c").alias("column_name"), F.col("p.t").alias("data_type"),
+        F.col("p.v").alias("v"))
+    v, t = F.col("v"), F.col("data_type")
+    stored = (F.when(t == "datetime", v.rlike(DATETIME_TEXT)
+                     & F.try_to_timestamp(v, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull())
+              .otherwise((v != "") & value_fits(v, t)))
+    return (cells.groupBy("tenant", "table_name", "column_name", "data_type")
+            .agg(F.count_if(v != "").alias("values"), F.count_if(stored).alias("stored"),
+                 F.count_if(v == "").alias("empty"))
+            .withColumn("rejected", F.col("values") - F.col("stored")))

@@ -61,6 +61,10 @@ def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_audit(_lines(spark, root), _catalog(spark, root))
 
 
+def typed_value_quality(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.typed_value_quality(_lines(spark, root), _catalog(spark, root))
+
+
 def field_count_drift(spark: SparkSession, root: str) -> DataFrame:
     return ingest.field_count_drift(_lines(spark, root), _catalog(spark, root))
 
