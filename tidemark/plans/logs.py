@@ -17,6 +17,7 @@ from tidemark.operators.archive import raw_folder
 from tidemark.operators.archive import split_tag as split_lines
 from tidemark.session import job_dir
 from tidemark.sinks import event_tables
+from tidemark.sinks.exports import write_statements
 from tidemark.sources.tables import load
 from tidemark.streaming.ingest import IngestTargets, process_batch, CatalogCache
 
@@ -72,9 +73,7 @@ def field_count_drift(spark: SparkSession, root: str) -> DataFrame:
 def insert_script_export(spark: SparkSession, root: str) -> DataFrame:
     """Statements written as text, one file set per tenant, each table's statements adjacent."""
     statements = ingest.insert_statements(_lines(spark, root), _catalog(spark, root))
-    out = job_dir(spark, "insert_script_export")
-    (statements.repartitionByRange("tenant", "table_name").sortWithinPartitions("tenant", "table_name")
-     .select("statement", "tenant").write.mode("overwrite").partitionBy("tenant").text(out))
+    write_statements(statements, job_dir(spark, "insert_script_export"))
     return statements
 
 

@@ -18,3 +18,13 @@ def json_export_by(df: DataFrame, path: str, column: str) -> None:
 def read_json_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read the export back with the table's schema; the partition column is restored from the folders."""
     return spark.read.schema(schema).json(path).select(*schema.fieldNames())
+
+
+def write_statements(statements: DataFrame, path: str) -> None:
+    """SQL statements as text, one file set per tenant, each table's statements adjacent.
+
+    A range partitioning on (tenant, table) with a sort inside each partition
+    keeps a table's statements together even when a large table spans files.
+    """
+    (statements.repartitionByRange("tenant", "table_name").sortWithinPartitions("tenant", "table_name")
+     .select("statement", "tenant").write.mode("overwrite").partitionBy("tenant").text(path))
