@@ -41,10 +41,23 @@ def binary_elastic_net(train: DataFrame, features=CHURN_NET_FEATURES, label: str
                          F.col("_predicted_text").cast("int").alias(f"predicted_{label}"))
 
 
+# A constant row weight: MLlib divides the loss by the weight sum, so the problem and its
+# solution are unchanged, but its starting intercepts log(1 + weighted class count) become
+# the exact log class frequencies, the optimum of an intercepts-only model.
+UNIFORM_WEIGHT = 1e9
+
+
 def fit_multinomial(points: DataFrame, label: str = "vip", features=TIER_FEATURES, max_iter: int = 10,
                     reg: float = 0.3, mix: float = 0.8):
-    vec = VectorAssembler(inputCols=list(features), outputCol="_features").transform(points)
-    lr = LogisticRegression(featuresCol="_features", labelCol=label, family="multinomial",
+    """Multinomial elastic-net logistic regression, started from the class-frequency intercepts.
+
+    With strong regularisation every coefficient can stay zero, and then the
+    best reachable objective is that of the intercepts-only model; starting
+    there means a short run never ends above it.
+    """
+    vec = (VectorAssembler(inputCols=list(features), outputCol="_features").transform(points)
+           .withColumn("_w", F.lit(UNIFORM_WEIGHT)))
+    lr = LogisticRegression(featuresCol="_features", labelCol=label, family="multinomial", weightCol="_w",
                             maxIter=max_iter, regParam=reg, elasticNetParam=mix)
     return lr.fit(vec), vec
 
