@@ -70,3 +70,43 @@ def test_approx_visitors_within_five_percent(spark, medium):
         assert r.hits == e.hits
         assert abs(r.visitors - e.visitors) <= 0.05 * e.visitors
         assert abs(r.addresses - e.addresses) <= 0.05 * e.addresses
+
+
+def _profile_points(spark, root):
+    pts = segments.complete_profiles(segments.profile_features(load(spark, root, "player_profile")))
+    rows = pts.collect()
+    return pts, rows
+
+
+def test_kmeans_quality_on_profiles(spark, medium):
+    import numpy as np
+    pts, rows = _profile_points(spark, medium)
+    out = segments.kmeans_segments(pts, 35, 1).collect()
+    assert len(out) == len(rows)
+    by_id = defaultdict(list)
+    for r in rows:
+        by_id[r.id].append([r[f] for f in segments.PROFILE_FEATURES])
+    # Points of one id can repeat; assign by matching the output order of ids to their coordinates.
+    coords = {r.id: np.array([r[f] for f in segments.PROFILE_FEATURES]) for r in rows}
+    assert all(len({tuple(c) for c in v}) == 1 for v in by_id.values())
+    labels = np.array([r.cluster for r in out])
+    x = np.array([coords[r.id] for r in out])
+    centres = {c: x[labels == c].mean(axis=0) for c in set(labels)}
+    keys = sorted(centres)
+    dist = np.array([[np.sum((p - centres[c]) ** 2) for c in keys] for p in x])
+    own = dist[np.arange(len(x)), [keys.index(c) for c in labels]]
+    assert np.all(own <= dist.min(axis=1) * (1 + 1e-9) + 1e-9)
+    assert labels.min() >= 0 and labels.max() < 35
+    assert own.sum() <= np.sum((x - x.mean(axis=0)) ** 2)
+
+
+def test_dbscan_on_profiles_matches_brute_force(spark, small):
+    import numpy as np
+    pts, rows = _profile_points(spark, small)
+    got = Counter((r.id, r.cluster, r.kind) for r in segments.dbscan_segments(pts).collect())
+    x = np.array([[r[f] for f in segments.PROFILE_FEATURES] for r in rows])
+    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
+    nb = d <= 0.0005
+    core = nb.sum(axis=1) >= 30
+    assert not core.any()
+    assert got == Counter((r.id, -1, "noise") for r in rows)
