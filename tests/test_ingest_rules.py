@@ -122,3 +122,38 @@ def test_typed_value_quality_matches_brute_force(spark, request, folder):
         got[key + ("empty",)] += x.empty
         assert x.rejected == x.values - x.stored
     assert +got == +want
+
+
+def _loaded_python(root):
+    import datetime as dt
+    lines, catalog = _tables(root)
+    for r in lines:
+        reason, cols, values, raw = judge(r["tenant"], r["value"], catalog)
+        if reason is None:
+            ts = r["kafka_ts"]
+            secs = (ts - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(seconds=1)
+            yield r, r["value"].split("|", 1)[0], event_time(cols, values), secs
+
+
+def test_late_line_report_matches_brute_force(spark, medium):
+    want = {}
+    for r, table, et, secs in _loaded_python(medium):
+        if et is None:
+            continue
+        d = secs - et
+        k = (r["tenant"], table, r["report_day"])
+        lines, late, very, neg, mx = want.get(k, (0, 0, 0, 0, None))
+        want[k] = (lines + 1, late + (d > 300), very + (d > 86400), neg + (d < 0), d if mx is None else max(mx, d))
+    got = {(x.tenant, x.table_name, x.report_day): (x.lines, x.late, x.very_late, x.negative, x.max_delay)
+           for x in logs.late_line_report(spark, medium).collect()}
+    assert got == want
+
+
+def test_stream_table_counts_match_brute_force(spark, small):
+    import datetime as dt
+    want = Counter()
+    for r, table, et, _ in _loaded_python(small):
+        day = None if et is None else dt.date(1970, 1, 1) + dt.timedelta(days=(et + 28800) // 86400)
+        want[(r["tenant"], table, day)] += 1
+    got = {(x.tenant, x.table_name, x.event_day): x.rows for x in streams.stream_table_counts(spark, small).collect()}
+    assert got == dict(want)
