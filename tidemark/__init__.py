@@ -1,0 +1 @@
+"""tidemark: Spark jobs for multi-tenant game telemetry (ingest, lake, history, reconciliation, churn, segments, web traffic)."""
