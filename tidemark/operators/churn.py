@@ -152,14 +152,24 @@ def lost_player_rows(scored: DataFrame, run_date, scored_at: int) -> DataFrame:
 
 
 def run_churn_job(spark: SparkSession, snapshots: DataFrame, logins: DataFrame, lost_player: str,
-                  run_date=DEFAULT_RUN_DATE, scored_at: int | None = None) -> dict:
-    """The daily job: fit on last month, score the last two weeks, append churners to ``lost_player``."""
+                  run_date=DEFAULT_RUN_DATE, scored_at: int | None = None, jdbc: dict | None = None) -> dict:
+    """The daily job: fit on last month, score the last two weeks, append churners to ``lost_player``.
+
+    ``lost_player`` is a Parquet folder partitioned by run date, or, with
+    ``jdbc`` (``url`` and ``properties``), the name of a database table that
+    receives the rows in batches of at most 1000.  Returns the status and the
+    job time stamped on the rows.
+    """
     import time
     scored_at = int(time.time()) if scored_at is None else scored_at
     try:
         model = fit_churn_model(training_set(snapshots, logins, run_date))
         rows = lost_player_rows(score(model, scoring_set(snapshots, run_date)), run_date, scored_at)
-        rows.write.mode("append").partitionBy("run_date").parquet(lost_player)
+        if jdbc:
+            (rows.write.mode("append").option("batchsize", 1000)
+             .jdbc(jdbc["url"], lost_player, properties=jdbc.get("properties", {})))
+        else:
+            rows.write.mode("append").partitionBy("run_date").parquet(lost_player)
         return {"status": "ok", "scored_at": scored_at}
     except Exception as exc:
         return {"status": f"failed: {exc}", "scored_at": scored_at}
