@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -21,6 +25,19 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def bucketed(df: DataFrame, key: str, name: str) -> Iterator[DataFrame]:
+    """One row of ``df`` for each ``key``, stored in buckets of it for as long as the block lasts, so that joins on it don't move it again."""
+    spark = df.sparkSession
+    table = f"{name}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(buckets, key).dropDuplicates([key]).write.bucketBy(buckets, key).option("path", job_dir(spark, name)).saveAsTable(table)
+    try:
+        yield spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 def row_key(id_column: str, text_column: str) -> Column:
     """A key made of a row's values, so that repeated or null ids do no harm."""
     return F.xxhash64(F.lit(1), F.col(id_column), F.lit(2), F.col(text_column))
