@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 # Line rules.  strict: lower-case words joined by underscores, then a pipe.
 # loose: any ASCII word characters, then a pipe.  Neither allows CR or LF.
-STRICT_TAG = r"\A([a-z]+_)+[a-z]+\|"
+# The strict rule has no repeated group: Java's matcher would recurse on a long tag.
+STRICT_TAG = r"\A[a-z][a-z_]*[a-z]\|"
 LOOSE_TAG = r"\A[A-Za-z0-9_]+\|"
 LINE_BREAK = r"[\r\n]"
 TRAILING_PIPES = r"\|+\z"
@@ -33,7 +34,9 @@ UTF8_ESCAPED_CHAR = (
 
 def strict_line(value: Column) -> Column:
     """True when the line has a strict tag; NULL lines are false."""
-    return F.coalesce(~value.rlike(LINE_BREAK) & value.rlike(STRICT_TAG), F.lit(False))
+    tag = F.substring_index(value, "|", 1)
+    joined = tag.contains("_") & ~tag.contains("__")
+    return F.coalesce(~value.rlike(LINE_BREAK) & value.rlike(STRICT_TAG) & joined, F.lit(False))
 
 
 def loose_line(value: Column) -> Column:

@@ -10,6 +10,7 @@ swaps those partitions in, which assumes one writer at a time.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,8 +87,9 @@ def upsert(spark: SparkSession, store: str, cells: DataFrame, staging: str, writ
         stamp = newest + dt.timedelta(seconds=1)
     fresh = cells.withColumn("written_at", F.lit(stamp).cast("timestamp"))
     merged = latest_cells(touched.unionByName(fresh.select(*touched.columns)))
-    write_store(merged, staging)
-    write_store(read_store(spark, staging), store)
+    own = f"{staging}/{uuid.uuid4().hex}"  # what earlier runs staged must not come back
+    write_store(merged, own)
+    write_store(read_store(spark, own), store)
     return days
 
 

@@ -7,6 +7,7 @@ a replayed batch replaces what it wrote.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -87,7 +88,9 @@ def first_seen_stream(spark: SparkSession, source: DataFrame, root: str, checkpo
     def prior(path: str, schema: str, batch_id: int) -> DataFrame:
         try:
             return spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return spark.createDataFrame([], schema)
 
     def each(batch: DataFrame, batch_id: int) -> None:
