@@ -74,7 +74,9 @@ def churn_prediction(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE)
     outcome = churn.run_churn_job(spark, _snap(spark, root), _logins(spark, root), lost_player, run_date)
     if outcome["status"] != "ok":
         raise RuntimeError(outcome["status"])
-    appended = spark.read.parquet(lost_player).where(F.col("scored_at") == outcome["scored_at"])
+    schema = ("scored_at bigint, id bigint, vip int, factor int, nums bigint, atime double, probability string, "
+              "prediction double, run_date date")  # stated, since a day without churners leaves no file to infer it from
+    appended = spark.read.schema(schema).parquet(lost_player).where(F.col("scored_at") == outcome["scored_at"])
     return appended.select("scored_at", "run_date", "id", "vip", "factor", "nums", "atime", "probability",
                            "prediction")
 
