@@ -51,3 +51,11 @@ def test_training_cutoff_is_the_window_end(spark, small):
     late = snap.where(F.col("register_time") >= churn.local_midnight("2026-03-15")).select(F.col("account_id").alias("id"))
     early = snap.where(F.col("register_time") < churn.local_midnight("2026-03-15")).select(F.col("account_id").alias("id"))
     assert train.join(late.join(early, "id", "left_anti"), "id", "left_semi").count() == 0
+
+
+def test_model_with_three_features(spark, medium):
+    train = churn.training_set(load(spark, medium, "active_player"), load(spark, medium, "login_flow"))
+    features = ["nums", "atime", "factor"]
+    model = churn.fit_churn_model(train, features=features)
+    complete = train.where("atime is not null and factor is not null").count()
+    assert len(model.coefficients) == 3 and churn.score(model, train, features).count() == complete

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ingest_rules import url_decode
+from tidemark.functions.timefmt import plain_decimal_text
 from tidemark.functions.lines import decodable, has_pipe, loose_line, strict_line, url_decode as spark_decode
 from tidemark.sources import formats
 
@@ -85,3 +86,9 @@ def test_raw_text_folders(spark, scratch):
     assert got == [("t1-gs1.log", "c_d|2"), ("t1-gs1.log", "e_f|3")]
     days = sorted((str(r.report_day), r.value) for r in read_raw_lake(spark, scratch, "t1").collect())
     assert days[0] == ("2026-03-30", "a_b|1") and len(days) == 4
+
+
+def test_large_doubles_have_no_exponent(spark):
+    rows = spark.createDataFrame([(1e21,), (-2.5e20,), (1.5e8,), (0.5,)], "x double")
+    assert [r[0] for r in rows.select(plain_decimal_text(rows.x)).collect()] == \
+        ["1000000000000000000000.0", "-250000000000000000000.0", "150000000.0", "0.5"]

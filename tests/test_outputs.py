@@ -66,3 +66,21 @@ def test_statements_of_a_table_are_adjacent(spark, small, scratch):
                 tables += [line.split("(", 1)[0][len("insert into "):] for line in fh]
         runs = [t for i, t in enumerate(tables) if i == 0 or tables[i - 1] != t]
         assert len(runs) == len(set(runs))
+
+
+def test_a_large_table_spans_files_and_statements_escape_apostrophes(spark, scratch):
+    # made-up log lines
+    lines = spark.createDataFrame([("t1", 0, i, f"coin_flow|{i}|it%27s") for i in range(400)],
+                                  "tenant string, kafka_partition int, kafka_offset bigint, value string")
+    catalog = spark.createDataFrame([("t1", "coin_flow", ["event_time", "note"], ["bigint", "varchar"], 2, None)],
+                                    "tenant string, table_name string, columns array<string>, data_types array<string>, "
+                                    "n_columns int, table_created timestamp")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_statements(insert_statements(lines, catalog), f"{scratch}/sql")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    parts = sorted(glob.glob(f"{scratch}/sql/tenant=t1/part-*"))
+    found = [line for part in parts for line in open(part).read().splitlines()]
+    assert len(parts) > 1
+    assert found == [f"insert into coin_flow(`event_time`,`note`) values ('{i}','it\\'s');" for i in range(400)]

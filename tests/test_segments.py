@@ -80,3 +80,12 @@ def test_profile_features_time_and_nulls(spark):
     assert rows[1].time == 5.0 and rows[2].time is None
     complete = segments.complete_profiles(segments.profile_features(full)).collect()
     assert [r.id for r in complete] == [1]
+
+
+def test_a_long_chain_of_core_points_is_one_cluster(spark):
+    order = list(range(1, 1001))
+    random.Random(5).shuffle(order)
+    df = spark.createDataFrame([(i, 7.0, float(x)) for x, i in enumerate(order)] + [(5000, 7.0, 9999.0)], "id bigint, x double, y double")
+    got = segments.dbscan_segments(df, eps=1.5, min_points=2, features=["x", "y"], grid_dims=1)
+    assert {(r["cluster"], r["kind"]): r["count"] for r in got.groupBy("cluster", "kind").count().collect()} == \
+        {(1, "core"): 1000, (-1, "noise"): 1}

@@ -140,6 +140,6 @@ def test_archive_and_counts_streams(spark, scratch):
     assert got == want
     src = file_topics(spark, spool, max_files_per_trigger=1, schema=TOPIC_TABLE_SCHEMA)
     run_to_end(jobs.table_counts_stream(src, catalog, f"{scratch}/counts", f"{scratch}/ck2", {"availableNow": True}))
-    counts = {(r.table_name, str(r.event_day)): r.rows for r in spark.read.parquet(f"{scratch}/counts").collect()}
+    counts = {(r.table_name, str(r.event_day)): r.rows for r in jobs.current_counts(spark, f"{scratch}/counts").collect()}
     assert counts == {("coin_flow", "2026-03-01"): 2, ("old_flow", "2026-03-01"): 1, ("coin_flow", "2026-03-02"): 2,
                       ("old_flow", "2026-03-03"): 1, ("coin_flow", "2026-03-03"): 1}

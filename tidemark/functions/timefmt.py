@@ -49,5 +49,6 @@ def plain_decimal_text(x: Column) -> Column:
     dec = F.regexp_replace(
         F.regexp_replace(x.try_cast("decimal(38,18)").cast("string"), r"0+\z", ""), r"\.\z", ".0")
     return F.when(x.isNull(), F.lit(None).cast("string")) \
+        .when(text.contains("E") & (F.abs(x) >= 1e19), F.format_string("%.1f", x)) \
         .when(text.contains("E") & x.try_cast("decimal(38,18)").isNotNull(), dec) \
         .otherwise(text)

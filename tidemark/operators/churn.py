@@ -70,13 +70,16 @@ def scoring_set(snapshots: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
 
 
 def _assembled(rows: DataFrame, features=MODEL_FEATURES) -> DataFrame:
+    """Rows that have every feature, with the feature vector."""
+    for f in features:
+        rows = rows.where(F.col(f).isNotNull())
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(
         rows.withColumn("nums", F.col("nums").cast("double")))
 
 
-def fit_churn_model(train: DataFrame, max_iter: int = 20) -> LogisticRegressionModel:
-    """Unregularised logistic regression of ``la`` on nums and atime, each row weighted by nums."""
-    rows = _assembled(train.where(F.col("atime").isNotNull())).withColumn("w", F.col("nums"))
+def fit_churn_model(train: DataFrame, max_iter: int = 20, features=MODEL_FEATURES) -> LogisticRegressionModel:
+    """Unregularised logistic regression of ``la`` on the features, each row weighted by nums."""
+    rows = _assembled(train, features).withColumn("w", F.col("nums"))
     lr = LogisticRegression(featuresCol="features", labelCol="la", weightCol="w",
                             maxIter=max_iter, regParam=0.0, elasticNetParam=0.0)
     return lr.fit(rows.withColumn("la", F.col("la").cast("double")))
@@ -91,9 +94,9 @@ def model_summary(model: LogisticRegressionModel, train: DataFrame) -> DataFrame
         "intercept double, coef_nums double, coef_atime double, iterations int, rows bigint")
 
 
-def score(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
-    """Probability of churn (la = 1) and a 0/1 prediction for rows with non-null atime."""
-    scored = model.transform(_assembled(rows.where(F.col("atime").isNotNull())))
+def score(model: LogisticRegressionModel, rows: DataFrame, features=MODEL_FEATURES) -> DataFrame:
+    """Probability of churn (la = 1) and a 0/1 prediction for rows that have every feature the model was fitted on."""
+    scored = model.transform(_assembled(rows, features))
     probs = vector_to_array("probability")
     return (scored.withColumn("p0", probs[0]).withColumn("probability", probs[1])
             .withColumn("prediction", (F.col("probability") > 0.5).cast("int"))

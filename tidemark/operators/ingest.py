@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.lines import decodable, payload_fields, strict_line, tag_of, url_decode
 from tidemark.operators.catalog import bounded_broadcast
-from tidemark.operators.parallel import spread_for_cpu
 
 INT_TEXT = r"\A[+-]?[0-9]+\z"
 DOUBLE_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -46,22 +45,6 @@ def value_fits(x: Column, data_type: Column) -> Column:
             .otherwise(F.lit(True)))
 
 
-def typed_value(x: Column, data_type: str) -> Column:
-    """A field as its catalog type; empty or ill-typed values become NULL."""
-    ok = (x != "") & value_fits(x, F.lit(data_type))
-    if data_type == "int":
-        return F.when(ok, x.try_cast("int"))
-    if data_type == "bigint":
-        return F.when(ok, x.try_cast("bigint"))
-    if data_type == "double":
-        return F.when(ok, x.try_cast("double"))
-    if data_type == "date":
-        return F.when(ok, F.try_to_date(x, "yyyy-MM-dd"))
-    if data_type == "datetime":
-        return F.when(x.rlike(DATETIME_TEXT), F.try_to_timestamp(x, F.lit("yyyy-MM-dd HH:mm:ss")))
-    return F.when(x != "", x)
-
-
 def judge_lines(lines: DataFrame, catalog: DataFrame, as_of: Column | None = None) -> DataFrame:
     """Every input row with its verdict.
 
@@ -80,7 +63,7 @@ def judge_lines(lines: DataFrame, catalog: DataFrame, as_of: Column | None = Non
         F.col("columns").alias("_cat_columns"), F.col("data_types").alias("_cat_types"),
         F.col("n_columns").alias("_cat_n"), F.unix_seconds("table_created").alias("_cat_created")))
     value = F.col("value")
-    df = (spread_for_cpu(lines)
+    df = (lines
           .withColumn("_strict", strict_line(value))
           .withColumn("table_name", F.when(F.col("_strict"), tag_of(value)))
           .withColumn("_fields", F.when(F.col("_strict"), payload_fields(value))))

@@ -8,8 +8,8 @@ literal centres (the model size, not the data size), so no join is needed.
 DBSCAN follows Ester et al. (KDD 1996) with distance ``<= eps`` and a point
 counting itself.  Identical points are collapsed first (one hot coordinate
 cannot blow up into all pairs), candidate neighbours come from a grid of
-side ``eps`` over a few dimensions, and core points are linked by iterated
-minimum-label propagation with the lineage cut each round.
+side ``eps`` over the few features that vary most, and core points are linked by
+labels that jump to their label's label, with the lineage cut each round.
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ def nearest_centre(centres: dict[int, list[float]], features=PROFILE_FEATURES) -
 
 
 def kmeans_segments(points: DataFrame, k: int = 35, seed: int = 1, features=PROFILE_FEATURES,
-                    max_iter: int = 300, max_rounds: int = 1000) -> DataFrame:
+                    max_iter: int = 300) -> DataFrame:
     """``id`` and ``cluster`` in 0..k-1 for every point, at a fixed point of Lloyd's algorithm.
 
     MLlib runs its Lloyd iterations to convergence (``tol=0``), then each
@@ -82,7 +82,7 @@ def kmeans_segments(points: DataFrame, k: int = 35, seed: int = 1, features=PROF
         vec = VectorAssembler(inputCols=features, outputCol="_v").transform(pts)
         model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=max_iter, tol=0.0).fit(vec)
         centres = {i: list(map(float, c)) for i, c in enumerate(model.clusterCenters())}
-        for rounds in range(max_rounds):
+        for rounds in itertools.count(1):
             current = nearest_centre(centres, features)
             means = (pts.groupBy(current.alias("cluster"))
                      .agg(*[F.avg(f).alias(f) for f in features]).collect())
@@ -90,10 +90,8 @@ def kmeans_segments(points: DataFrame, k: int = 35, seed: int = 1, features=PROF
             changed = pts.where(current != nearest_centre(nxt, features)).count()
             centres = nxt
             if changed == 0:
-                log.info("k-means settled after %d Lloyd rounds", rounds + 1)
+                log.info("k-means settled after %d Lloyd rounds", rounds)
                 break
-        else:
-            log.warning("k-means still moving after %d Lloyd rounds", max_rounds)
         return pts.select("id", nearest_centre(centres, features).cast("int").alias("cluster")).checkpoint()
     finally:
         pts.unpersist()
@@ -103,13 +101,34 @@ def cluster_sizes(assigned: DataFrame) -> DataFrame:
     return assigned.groupBy("cluster").agg(F.count("*").alias("size"))
 
 
+def linked_roots(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``g, root`` for every node ``g``: the smallest node that ``links`` (``g, h``, listed both ways) reach.
+
+    Each round a node, and its root with it, moves to the smallest root of a root among
+    its neighbours, so a chain settles in a logarithmic number of rounds.
+    """
+    roots = nodes.select("g", F.col("g").alias("root")).checkpoint()
+    while True:
+        above = roots.select(F.col("g").alias("root"), F.col("root").alias("top"))
+        tops = roots.join(above, "root").select("g", "root", "top")
+        near = (links.join(tops.select(F.col("g").alias("h"), F.col("top").alias("near")), "h")
+                .groupBy("g").agg(F.min("near").alias("near")))
+        best = tops.join(near, "g", "left").select("g", "root", F.least("top", "near").alias("best"))
+        moved = (best.select("g", "best").unionByName(best.select(F.col("root").alias("g"), "best"))
+                 .groupBy("g").agg(F.min("best").alias("root")).checkpoint())
+        if moved.join(roots, ["g", "root"], "left_anti").isEmpty():
+            return moved
+        roots = moved
+
+
 def dbscan_segments(points: DataFrame, eps: float = 0.0005, min_points: int = 30,
                     features=PROFILE_FEATURES, grid_dims: int = 3) -> DataFrame:
     """``id``, ``cluster`` (smallest core id of its component, -1 for noise) and ``kind`` per point."""
     spark = points.sparkSession
     shared_dir(spark)
     features = list(features)
-    grid = features[:grid_dims]
+    cells = points.agg(*[F.approx_count_distinct(F.floor(F.col(f) / eps)).alias(f) for f in features]).first()
+    grid = sorted(features, key=lambda f: -cells[f])[:grid_dims]
     groups = (points.groupBy(*features).agg(F.count("*").alias("w"), F.min("id").alias("gid"))
               .withColumn("g", F.monotonically_increasing_id())
               .withColumns({f"_c{i}": F.floor(F.col(f) / eps).cast("bigint") for i, f in enumerate(grid)})
@@ -131,18 +150,10 @@ def dbscan_segments(points: DataFrame, eps: float = 0.0005, min_points: int = 30
               .select("g", "gid", "core").checkpoint())
     cores = counts.where("core").select("g", F.col("gid").alias("label"))
     core_edges = (edges.join(cores.select("g"), "g", "left_semi")
-                  .join(cores.select(F.col("g").alias("h")), "h", "left_semi").select("g", "h"))
-    labels = cores.checkpoint()
-    while True:
-        pulled = (core_edges.join(labels.withColumnRenamed("g", "h").withColumnRenamed("label", "hl"), "h")
-                  .groupBy("g").agg(F.min("hl").alias("nl")))
-        nxt = (labels.join(pulled, "g", "left")
-               .select("g", F.least("label", F.coalesce("nl", "label")).alias("label"), "label")
-               .toDF("g", "label", "old").checkpoint())
-        if nxt.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-            labels = nxt.select("g", "label")
-            break
-        labels = nxt.select("g", "label")
+                  .join(cores.select(F.col("g").alias("h")), "h", "left_semi").select("g", "h").checkpoint())
+    roots = linked_roots(cores, core_edges)
+    lowest = roots.join(cores, "g").groupBy("root").agg(F.min("label").alias("label"))
+    labels = roots.join(lowest, "root").select("g", "label")
     border = (edges.join(counts.where(~F.col("core")).select("g"), "g", "left_semi")
               .join(labels.withColumnRenamed("g", "h").withColumnRenamed("label", "hl"), "h")
               .groupBy("g").agg(F.min("hl").alias("blabel")))

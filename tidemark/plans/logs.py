@@ -121,7 +121,7 @@ def replay_folders(spark: SparkSession, lines: DataFrame, catalog: DataFrame, ou
     if folders is not None:
         keys = spark.createDataFrame([(t, str(d)) for t, d in folders], "tenant string, day string") \
             .select("tenant", F.col("day").cast("date").alias("report_day"))
-        lines = lines.join(F.broadcast(keys), ["tenant", "report_day"], "left_semi")
+        lines = lines.join(cat.bounded_broadcast(keys), ["tenant", "report_day"], "left_semi")
     targets = IngestTargets(out)
     judged = ingest.judge_lines(lines, catalog).persist()
     try:

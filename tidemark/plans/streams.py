@@ -62,4 +62,4 @@ def stream_table_counts(spark: SparkSession, root: str) -> DataFrame:
     base = job_dir(spark, "stream_table_counts")
     catalog = tenant_catalog(load(spark, root, "schema_columns"))
     run_to_end(jobs.table_counts_stream(topic_source(spark, root), catalog, f"{base}/out", f"{base}/ckpt", DRAIN))
-    return spark.read.parquet(f"{base}/out")
+    return jobs.current_counts(spark, f"{base}/out")

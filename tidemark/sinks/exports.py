@@ -23,8 +23,9 @@ def read_json_export(spark: SparkSession, path: str, schema: T.StructType) -> Da
 def write_statements(statements: DataFrame, path: str) -> None:
     """SQL statements as text, one file set per tenant, each table's statements adjacent.
 
-    A range partitioning on (tenant, table) with a sort inside each partition
-    keeps a table's statements together even when a large table spans files.
+    Ranges also run over the topic offsets, so a large table is split over tasks and
+    files, which follow each other in name order.
     """
-    (statements.repartitionByRange("tenant", "table_name").sortWithinPartitions("tenant", "table_name")
+    order = ["tenant", "table_name", "kafka_partition", "kafka_offset"]
+    (statements.repartitionByRange(*order).sortWithinPartitions(*order)
      .select("statement", "tenant").write.mode("overwrite").partitionBy("tenant").text(path))

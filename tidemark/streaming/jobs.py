@@ -46,20 +46,28 @@ def table_counts_stream(source: DataFrame, catalog: DataFrame, path: str, checkp
                         trigger=None) -> StreamingQuery:
     """Running loaded-row counts per tenant, table and local event day; late rows update their own day.
 
-    The counts live in the stream's state store; each batch overwrites the
-    target with the complete, current counts.
+    The counts live in the stream's state store; each batch writes the complete
+    counts beside the earlier ones, and `current_counts` reads the newest, so
+    readers never meet a gap.
     """
     loaded = with_fields(judge_lines(source, catalog))
     counts = (loaded.groupBy("tenant", "table_name", local_day(F.col("event_time")).alias("event_day"))
               .agg(F.count("*").alias("rows")))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        _overwrite(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, ["batch_id"])
 
     return (counts.writeStream.outputMode("complete").foreachBatch(each)
             .option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start())
 
 
+def current_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The counts that the newest batch of `table_counts_stream` wrote."""
+    counts = spark.read.schema("tenant string, table_name string, event_day date, rows bigint, batch_id bigint").parquet(path)
+    newest = counts.agg(F.max("batch_id")).first()[0]
+    return counts.where(F.col("batch_id") == newest).drop("batch_id")
+
+
 def offset_ranges_stream(source: DataFrame, path: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Per micro-batch and topic partition: rows read and the offset range."""
     def each(batch: DataFrame, batch_id: int) -> None:
