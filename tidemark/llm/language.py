@@ -46,7 +46,7 @@ class Centroids:
     languages: list[str]
     floor: float
 
-    def similarity(self, counts: list[np.ndarray]) -> np.ndarray:
+    def similarity(self, counts: list[np.ndarray] | np.ndarray) -> np.ndarray:
         return unit(np.log1p(np.array(counts, np.float32)) * self.idf) @ self.centres.T
 
 
@@ -88,17 +88,19 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: s
 
     rows = known.where(drawn).select("lang", vectors("text").alias("v")).collect()
     rows = sorted((r for r in rows if r["v"]), key=lambda r: (r["lang"], r["v"]))
+    names, rng = np.array([r["lang"] for r in rows]), np.random.default_rng(0)
     whole = np.log1p(np.array([np.frombuffer(r["v"][0], np.float32) for r in rows]))
-    idf = np.log((1 + len(whole)) / (1 + (whole > 0).sum(0))) + 1
-    vectors_, names, rng = unit(whole * idf), np.array([r["lang"] for r in rows]), np.random.default_rng(0)
+    snippets = np.array([np.frombuffer(r["v"][1], np.float32) for r in rows if len(r["v"]) > 1])
+    del rows  # the sample's copies would add up in the driver
+    idf = (np.log((1 + len(whole)) / (1 + (whole > 0).sum(0))) + 1).astype(np.float32)
+    whole = unit(whole * idf)
     centres, languages = [], []
     for lang in sorted(set(names)):
-        own = cluster(vectors_[names == lang], centroids, rng)
+        own = cluster(whole[names == lang], centroids, rng)
         centres.append(own)
         languages += [lang] * len(own)
-    model = Centroids(idf.astype(np.float32), np.concatenate(centres).astype(np.float32), languages, 0.0)
-    snippets = [np.frombuffer(r["v"][1], np.float32) for r in rows if len(r["v"]) > 1]
-    model.floor = float(model.similarity(snippets).max(1).min() / 2) if snippets else 0.0
+    model = Centroids(idf, np.concatenate(centres).astype(np.float32), languages, 0.0)
+    model.floor = float(model.similarity(snippets).max(1).min() / 2) if len(snippets) else 0.0
     return model
 
 
