@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 from functools import cache
 
@@ -50,6 +51,14 @@ class Centroids:
         return unit(np.log1p(np.array(counts, np.float32)) * self.idf) @ self.centres.T
 
 
+def unpack(packed: list[bytes]) -> np.ndarray:
+    """A row of counts for each compressed vector."""
+    out = np.empty((len(packed), DIMENSIONS), np.float32)
+    for row, data in zip(out, packed):
+        row[:] = np.frombuffer(zlib.decompress(data), np.float32)
+    return out
+
+
 def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
@@ -72,8 +81,9 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: s
     """
     known = labelled.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).dropna()
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    nothing = Centroids(np.ones(DIMENSIONS), np.zeros((0, DIMENSIONS)), [], 0.0)
     if not counts:
-        return Centroids(np.ones(DIMENSIONS), np.zeros((0, DIMENSIONS)), [], 0.0)
+        return nothing
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, sample_per_language / n))])
     drawn = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
 
@@ -83,24 +93,28 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: s
         for t in texts:
             middle = len(t) // 2
             pair = [ngram_counts(t), ngram_counts(t[middle:middle + SNIPPET])]
-            out.append([v.astype(np.float32).tobytes() for v in pair if v is not None])
+            out.append([zlib.compress(v.astype(np.float32).tobytes(), 1) for v in pair if v is not None])
         return pd.Series(out)
 
     rows = known.where(drawn).select("lang", vectors("text").alias("v")).collect()
     rows = sorted((r for r in rows if r["v"]), key=lambda r: (r["lang"], r["v"]))
+    if not rows:
+        return nothing
     names, rng = np.array([r["lang"] for r in rows]), np.random.default_rng(0)
-    whole = np.log1p(np.array([np.frombuffer(r["v"][0], np.float32) for r in rows]))
-    snippets = np.array([np.frombuffer(r["v"][1], np.float32) for r in rows if len(r["v"]) > 1])
-    del rows  # the sample's copies would add up in the driver
+    snippets = [r["v"][1] for r in rows if len(r["v"]) > 1]
+    whole = unpack([r["v"][0] for r in rows])
+    np.log1p(whole, out=whole)
     idf = (np.log((1 + len(whole)) / (1 + (whole > 0).sum(0))) + 1).astype(np.float32)
-    whole = unit(whole * idf)
+    whole *= idf
+    whole /= np.maximum(np.linalg.norm(whole, axis=1, keepdims=True), 1e-12)
     centres, languages = [], []
     for lang in sorted(set(names)):
         own = cluster(whole[names == lang], centroids, rng)
         centres.append(own)
         languages += [lang] * len(own)
     model = Centroids(idf, np.concatenate(centres).astype(np.float32), languages, 0.0)
-    model.floor = float(model.similarity(snippets).max(1).min() / 2) if len(snippets) else 0.0
+    parts = (unpack(snippets[at:at + 256]) for at in range(0, len(snippets), 256))
+    model.floor = min((float(model.similarity(part).max(1).min()) for part in parts), default=0.0) / 2
     return model
 
 
