@@ -116,14 +116,14 @@ def test_first_seen_stream_equals_batch_on_ordered_input(spark, scratch):
 
     def run():
         src = file_topics(spark, spool, max_files_per_trigger=1, schema=WEB_HITS_SCHEMA)
-        run_to_end(jobs.first_seen_stream(spark, src, state, f"{scratch}/ckpt", {"availableNow": True}))
+        run_to_end(jobs.first_seen_stream(src, state, f"{scratch}/ckpt", {"availableNow": True}))
 
     run()
     _spool(hits, f"{scratch}/more", [list(range(9, 12)) + [3]])
     shutil.move(glob.glob(f"{scratch}/more/*.parquet")[0], f"{spool}/z.parquet")
     run()
     cols = ["kafka_partition", "kafka_offset", "pv", "uv", "vv", "newip", "newcust"]
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{state}/flags").select(*cols).collect())
+    got = sorted(tuple(r) for r in spark.read.parquet(state).select(*cols).collect())
     want = sorted(tuple(r) for r in traffic.first_seen_flags(hits.drop("kafka_ts")).select(*cols).collect())
     assert got == want
 

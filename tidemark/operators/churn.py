@@ -13,8 +13,10 @@ the join is between two key-unique sides and no account can skew it.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -25,14 +27,15 @@ from tidemark.functions.timefmt import DEFAULT_RUN_DATE, as_date, local_midnight
 WINDOW_DAYS = 14
 SNAPSHOT_COLUMNS = ["account_id", "vip", "register_time", "factor", "online_time"]
 MODEL_FEATURES = ["nums", "atime"]
+MODELS = {"two": MODEL_FEATURES, "three": [*MODEL_FEATURES, "afire"]}
 
 
-def union_daily(snapshots: DataFrame, start, days: int = WINDOW_DAYS) -> DataFrame:
+def union_daily(snapshots: DataFrame, start, days: int = WINDOW_DAYS, columns=SNAPSHOT_COLUMNS) -> DataFrame:
     """All snapshot rows of ``days`` days from ``start``, duplicates kept (a UNION ALL of daily tables)."""
     first = as_date(start)
     last = first + dt.timedelta(days=days - 1)
     return (snapshots.where(F.col("day").between(F.lit(first), F.lit(last)))
-            .select("day", *SNAPSHOT_COLUMNS))
+            .select("day", *columns))
 
 
 def union_daily_back(snapshots: DataFrame, run_date=DEFAULT_RUN_DATE, days: int = WINDOW_DAYS) -> DataFrame:
@@ -41,11 +44,11 @@ def union_daily_back(snapshots: DataFrame, run_date=DEFAULT_RUN_DATE, days: int
 
 
 def activity_features(snapshots: DataFrame, start, cutoff, days: int = WINDOW_DAYS) -> DataFrame:
-    """Per account registered before the local midnight of ``cutoff``: max vip, max factor, rows, mean online time."""
-    rows = union_daily(snapshots, start, days).where(F.col("register_time") < local_midnight(cutoff))
+    """Per account registered before the local midnight of ``cutoff``: max vip, max factor, rows, mean online time and shots."""
+    rows = union_daily(snapshots, start, days, [*SNAPSHOT_COLUMNS, "fire_times"]).where(F.col("register_time") < local_midnight(cutoff))
     return (rows.groupBy(F.col("account_id").alias("id"))
             .agg(F.max("vip").alias("vip"), F.max("factor").alias("factor"),
-                 F.count("*").alias("nums"), F.avg("online_time").alias("atime")))
+                 F.count("*").alias("nums"), F.avg("online_time").alias("atime"), F.avg("fire_times").alias("afire")))
 
 
 def returning_accounts(logins: DataFrame, lo, hi) -> DataFrame:
@@ -109,6 +112,32 @@ def churn_scores(snapshots: DataFrame, logins: DataFrame, run_date=DEFAULT_RUN_D
     return score(model, scoring_set(snapshots, run_date))
 
 
+def validate_models(train: DataFrame, folds: int = 5) -> DataFrame:
+    """Each training row scored by every model of ``MODELS``, fitted on the other folds only.
+
+    An account's fold follows from its id.  ``train`` is read many times, so it should be stored.
+    Accounts without one of the features take no part.
+    """
+    rows = train.dropna(subset=["atime", "afire"]).withColumn("fold", F.pmod(F.xxhash64("id"), F.lit(folds)).cast("int"))
+    present = sorted(r[0] for r in rows.select("fold").distinct().collect())
+    scored = []
+    for fold in present if len(present) > 1 else ():
+        for name, features in MODELS.items():
+            model = fit_churn_model(rows.where(F.col("fold") != fold), features=features)
+            scored.append(score(model, rows.where(F.col("fold") == fold), features).withColumn("model", F.lit(name)))
+    columns = ["id", "model", "nums", "atime", "afire", "la", "fold", "probability"]
+    if not scored:
+        return rows.where("false").withColumns({"model": F.lit(""), "probability": F.lit(0.0)}).select(*columns)
+    return reduce(DataFrame.unionByName, scored).select(*columns)
+
+
+def held_out_quality(validated: DataFrame) -> dict[str, float]:
+    """Area under the ROC curve of each validated model, accounts weighted by their active days."""
+    rows = validated.withColumns({c: F.col(c).cast("double") for c in ("la", "nums")})
+    area = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="la", weightCol="nums")
+    return {name: area.evaluate(rows.where(F.col("model") == name)) for name in MODELS}
+
+
 def score_margin(scored: DataFrame) -> DataFrame:
     return scored.select("id", "probability",
                          F.round(F.col("probability") - F.col("p0"), 6).alias("margin"))

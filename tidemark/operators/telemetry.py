@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timefmt import as_date, local_day, local_midnight
+from tidemark.operators.ingest import judge_lines, value_fits, with_fields
 
 
 def offset_gaps(lines: DataFrame) -> DataFrame:
@@ -107,3 +108,53 @@ def top_line_accounts(lines: DataFrame, n: int = 5) -> DataFrame:
     totals = per_account.groupBy("tenant").agg(F.sum("lines").alias("_total"))
     return (top.join(totals, "tenant")
             .select("tenant", "rank", "account", "lines", F.round(F.col("lines") / F.col("_total"), 6).alias("share")))
+
+
+def cohort_revenue(snapshots: DataFrame, first_day="2026-03-01", last_day="2026-03-31") -> DataFrame:
+    """What the players registered on each day have paid by each day of their life.
+
+    Per registration day and age in days (up to ``last_day``): accounts of the cohort, those
+    active on that day, those who have paid so far, and the revenue so far.  Exact repeats of
+    snapshot rows count once; rows dated before the registration only make the account known.
+    """
+    first, last = as_date(first_day), as_date(last_day)
+    rows = snapshots.distinct().select("account_id", "register_time", "day", "today_pay_amount")
+    born = (rows.groupBy("account_id").agg(local_day(F.min("register_time")).alias("reg_day"))
+            .where(F.col("reg_day").between(F.lit(first), F.lit(last))))
+    lived = (rows.join(born, "account_id").where((F.col("day") >= F.col("reg_day")) & (F.col("day") <= F.lit(last)))
+             .groupBy("account_id", "reg_day", F.datediff("day", "reg_day").alias("age"))
+             .agg(F.coalesce(F.sum("today_pay_amount"), F.lit(0.0)).alias("paid"), F.max(F.col("today_pay_amount") > 0).alias("payer")))
+    active = lived.groupBy("reg_day", "age").agg(F.count("*").alias("active"), F.sum("paid").alias("paid"))
+    firsts = (lived.where("payer").groupBy("account_id", "reg_day").agg(F.min("age").alias("age"))
+              .groupBy("reg_day", "age").agg(F.count("*").alias("new_payers")))
+    ages = F.explode(F.sequence(F.lit(0), F.datediff(F.lit(last), "reg_day")))
+    so_far = Window.partitionBy("reg_day").orderBy("age").rowsBetween(Window.unboundedPreceding, 0)
+    return (born.groupBy("reg_day").agg(F.count("*").alias("cohort")).select("reg_day", "cohort", ages.alias("age"))
+            .join(active, ["reg_day", "age"], "left").join(firsts, ["reg_day", "age"], "left").na.fill(0)
+            .withColumn("payers", F.sum("new_payers").over(so_far)).withColumn("revenue", F.sum("paid").over(so_far))
+            .select("reg_day", "age", "cohort", "active", "payers", "revenue", (F.col("revenue") / F.col("cohort")).alias("per_account")))
+
+
+def player_days(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each player's events, shots, seconds online and payments per local day, from the lines that the ingest loads.
+
+    Redelivered messages count once.  A field counts as its column's catalog type, so ill-typed
+    values are missing ones; rows without an account or a day in years 1 to 9999 are left out.
+    """
+    loaded = with_fields(judge_lines(lines, catalog))
+    types = F.map_from_arrays("columns", "data_types")
+
+    def number(column: str, kind: str, table: str | None = None):
+        value, data_type = F.try_element_at("fields", F.lit(column)), F.try_element_at(types, F.lit(column))
+        ok = (value != "") & value_fits(value, data_type)
+        return F.when(ok if table is None else ok & (F.col("table_name") == table), value.try_cast(kind))
+
+    rows = loaded.where(F.col("event_time").between(local_midnight("0001-01-01"), local_midnight("9999-12-31") + 86_399)).select(
+        "tenant", "kafka_partition", "kafka_offset", local_day(F.col("event_time")).alias("day"),
+        number("account_id", "bigint").alias("account_id"), (F.col("table_name") == "bullet_fire_flow").alias("shot"),
+        number("online_seconds", "double", "logout_flow").alias("online"), number("amount", "double", "recharge_flow").alias("paid"))
+    return (rows.where(F.col("account_id").isNotNull()).dropDuplicates(["tenant", "kafka_partition", "kafka_offset"])
+            .groupBy("tenant", "day", "account_id")
+            .agg(F.count("*").alias("events"), F.count_if("shot").alias("fire_times"),
+                 F.coalesce(F.sum("online"), F.lit(0.0)).alias("online_time"),
+                 F.coalesce(F.sum("paid"), F.lit(0.0)).alias("today_pay_amount")))

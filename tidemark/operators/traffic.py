@@ -29,20 +29,24 @@ def web_hit_table(hits: DataFrame) -> DataFrame:
                     F.get(s, 2).alias("sstime"), F.get(f, 15).alias("cip")))
 
 
-def usable_hits(hits: DataFrame) -> DataFrame:
-    """Distinct hits with all 16 fields and a well-formed ``ssid_sscount_sstime`` session field."""
+def session_hits(hits: DataFrame, *extra: str) -> DataFrame:
+    """Hits with all 16 fields and a well-formed ``ssid_sscount_sstime`` session field; ``extra`` columns are kept."""
     f = F.split("value", r"\|", -1)
     s = F.split(F.get(f, 14), "_", -1)
     sstime = F.get(s, 2)
     ok = (F.col("value").isNotNull() & (F.size(f) >= 16) & (F.size(s) == 3)
           & sstime.rlike(r"\A[+-]?[0-9]+\z") & sstime.try_cast("bigint").isNotNull())
     return (hits.where(ok)
-            .select(*HIT_ID, F.get(f, 13).alias("uvid"), F.get(s, 0).alias("ssid"),
+            .select(*HIT_ID, *extra, F.get(f, 13).alias("uvid"), F.get(s, 0).alias("ssid"),
                     sstime.try_cast("bigint").alias("sstime"), F.get(f, 15).alias("cip"))
-            .dropDuplicates(HIT_ID)
             .withColumn("day", local_day(F.floor(F.col("sstime") / 1000))))
 
 
+def usable_hits(hits: DataFrame) -> DataFrame:
+    """The distinct ``session_hits``: redelivered ones count once."""
+    return session_hits(hits).dropDuplicates(HIT_ID)
+
+
 def flag_keys():
     def key(flag, day, text):
         return F.struct(F.lit(flag).alias("flag"), day.alias("day"), text.alias("text"))

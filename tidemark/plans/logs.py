@@ -53,6 +53,11 @@ def keyed_catalog(spark: SparkSession, root: str) -> DataFrame:
     return cat.keyed_catalog(load(spark, root, "schema_columns"))
 
 
+def player_day_from_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Daily activity figures per player, rebuilt from the log lines."""
+    return telemetry.player_days(_lines(spark, root), _catalog(spark, root))
+
+
 def bind_fields(spark: SparkSession, root: str) -> DataFrame:
     return ingest.bind_fields(_lines(spark, root), _catalog(spark, root)).withColumn(
         "ordinal", F.col("ordinal").cast("int"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from tidemark.operators import churn, classify, telemetry
 from tidemark.session import job_dir
 from tidemark.sources.tables import load
 
+log = logging.getLogger(__name__)
+
 SCORE_COLUMNS = ["id", "vip", "factor", "nums", "atime"]
 
 
@@ -93,6 +97,20 @@ def revenue_by_tier(spark: SparkSession, root: str) -> DataFrame:
     return telemetry.revenue_by_tier(_snap(spark, root))
 
 
+def cohort_revenue(spark: SparkSession, root: str, first_day="2026-03-01", last_day="2026-03-31") -> DataFrame:
+    return telemetry.cohort_revenue(_snap(spark, root), first_day, last_day)
+
+
+def churn_model_validation(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Held-out churn probabilities of the models with and without shots; their quality goes to the log."""
+    stored = job_dir(spark, "churn_training")
+    train = churn.training_set(_snap(spark, root), _logins(spark, root), run_date)
+    train.write.parquet(stored)
+    validated = churn.validate_models(spark.read.schema(train.schema).parquet(stored))
+    log.info("held-out area under the ROC curve: %s", churn.held_out_quality(validated))
+    return validated
+
+
 def index_labels(spark: SparkSession, root: str) -> DataFrame:
     return classify.index_labels(_snap(spark, root), "vip")
 

@@ -32,10 +32,10 @@ def topic_stream(spark: SparkSession, root: str, tenants=TENANTS) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, source: DataFrame, catalog_loader, base: str, trigger=None,
-               refresh_by_day: bool = False) -> IngestTargets:
+               refresh_by_day: bool = False, timed: bool = False) -> IngestTargets:
     targets = IngestTargets(f"{base}/out")
     run_to_end(start_ingest(spark, source, catalog_loader, targets, f"{base}/ckpt", trigger or DRAIN,
-                            refresh_by_day=refresh_by_day))
+                            refresh_by_day=refresh_by_day, timed=timed))
     return targets
 
 
@@ -50,6 +50,15 @@ def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     return read_ingested(spark, targets)
 
 
+def ingest_throughput(spark: SparkSession, root: str, interval: float = 5.0) -> DataFrame:
+    """Lines per second of each micro-batch of the ingest, and whether it ends within the trigger's ``interval``."""
+    targets = run_ingest(spark, topic_source(spark, root), lambda: tenant_catalog(load(spark, root, "schema_columns")),
+                         job_dir(spark, "ingest_throughput"), timed=True)
+    timings = spark.read.schema("batch_id bigint, lines bigint, loaded bigint, seconds double").parquet(targets.timings)
+    return timings.select("batch_id", "lines", "loaded", "seconds", (F.col("lines") / F.col("seconds")).alias("lines_per_second"),
+                          (F.col("seconds") <= interval).alias("on_time"))
+
+
 def stream_archive(spark: SparkSession, root: str) -> DataFrame:
     base = job_dir(spark, "stream_archive")
     run_to_end(jobs.archive_stream(topic_source(spark, root), f"{base}/lake", f"{base}/ckpt", DRAIN))

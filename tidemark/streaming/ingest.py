@@ -17,6 +17,7 @@ created before the local midnight that starts its day.
 from __future__ import annotations
 
 import logging
+import time
 from dataclasses import dataclass
 from typing import Callable
 
@@ -51,6 +52,10 @@ class IngestTargets:
     def metrics(self) -> str:
         return f"{self.root}/batch_counts"
 
+    @property
+    def timings(self) -> str:
+        return f"{self.root}/batch_timings"
+
     @property
     def day_metrics(self) -> str:
         return f"{self.root}/catalog_day_counts"
@@ -81,8 +86,12 @@ def _as_of_midnight():
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, catalogs: CatalogCache,
-                  targets: IngestTargets, refresh_by_day: bool = False, jdbc: dict | None = None) -> None:
-    """Land one micro-batch; with ``jdbc`` (url, properties) the tenant tables also get the rows."""
+                  targets: IngestTargets, refresh_by_day: bool = False, jdbc: dict | None = None, timed: bool = False) -> None:
+    """Land one micro-batch; with ``jdbc`` (url, properties) the tenant tables also get the rows.
+
+    With ``timed`` the batch's lines, loaded lines and seconds go to ``targets.timings``.
+    """
+    began = time.monotonic()
     days = []
     if refresh_by_day:
         days = [r[0] for r in batch.select(local_day_of_ts(F.col("kafka_ts")).alias("d")).distinct().collect()]
@@ -120,18 +129,22 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, catalogs
                                F.sum("not_yet_known").cast("bigint").alias("not_yet_known"))
                           .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
             event_tables.write_metrics(day_counts, targets.day_metrics, "batch_id")
+        if timed:
+            seconds = time.monotonic() - began
+            lines = judged.groupBy("batch_id").agg(F.count("*").alias("lines"), F.count_if(F.col("reason").isNull()).alias("loaded"))
+            event_tables.write_metrics(lines.withColumn("seconds", F.lit(seconds)), targets.timings, "batch_id")
     finally:
         judged.unpersist()
 
 
 def start_ingest(spark: SparkSession, source: DataFrame, catalog_loader: Callable[[], DataFrame],
                  targets: IngestTargets, checkpoint: str, trigger: dict | None = None,
-                 refresh_by_day: bool = False, jdbc: dict | None = None) -> StreamingQuery:
+                 refresh_by_day: bool = False, jdbc: dict | None = None, timed: bool = False) -> StreamingQuery:
     """Start the ingest stream; ``trigger`` defaults to a 5-second processing-time trigger."""
     catalogs = CatalogCache(catalog_loader)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, batch, batch_id, catalogs, targets, refresh_by_day, jdbc)
+        process_batch(spark, batch, batch_id, catalogs, targets, refresh_by_day, jdbc, timed)
 
     return (source.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or DEFAULT_TRIGGER)).start())

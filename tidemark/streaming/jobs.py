@@ -7,7 +7,6 @@ a replayed batch replaces what it wrote.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.timefmt import local_day
 from tidemark.operators.archive import LAKE_PARTITIONS, split_tag
 from tidemark.operators.ingest import judge_lines, with_fields
-from tidemark.operators.traffic import FLAGS, HIT_ID, flag_keys, usable_hits
+from tidemark.operators.traffic import FLAGS, HIT_ID, flag_keys, session_hits
 from tidemark.sinks.event_tables import _overwrite
 from tidemark.sources.topics import TOPIC_COLUMNS
 
@@ -81,52 +80,28 @@ def offset_ranges_stream(source: DataFrame, path: str, checkpoint: str, trigger=
             .trigger(**_trigger(trigger)).start())
 
 
-def first_seen_stream(spark: SparkSession, source: DataFrame, root: str, checkpoint: str,
-                      trigger=None) -> StreamingQuery:
+def first_seen_stream(source: DataFrame, path: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Flag each hit that is the first arrival of its visitor/session (per day), address or visitor (ever).
 
-    State is two tables beside the output, both partitioned by ``batch_id``:
-    the keys already seen and (through the output) the hit ids already seen.
-    Batch N reads only partitions below N, so a replay of N recomputes the
-    same result and overwrites its own partitions.  Within a batch, arrival
-    order is ``kafka_ts``, then partition and offset.
+    Spark's state store keeps, for every key, the hit that arrived first: by micro-batch, then
+    ``kafka_ts``, partition and offset.  A hit's own id is such a key too, so redelivered hits
+    count once.  A batch reads and updates only the keys that it touches, and a replayed one
+    overwrites its own ``batch_id`` partition below ``path``.  The state holds every key ever
+    seen; a long-lived stream should keep it in the RocksDB state store.
     """
-    out, keys_path = f"{root}/flags", f"{root}/seen_keys"
-
-    def prior(path: str, schema: str, batch_id: int) -> DataFrame:
-        try:
-            return spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return spark.createDataFrame([], schema)
+    own = F.struct(F.lit("hit").alias("flag"), F.lit(None).cast("date").alias("day"), F.concat_ws(":", *HIT_ID).alias("text"))
+    arrivals = session_hits(source, "kafka_ts").select(
+        F.struct(F.current_timestamp().alias("batch_time"), "kafka_ts", *HIT_ID).alias("arrival"),
+        F.struct("uvid", "ssid", "sstime", "cip", "day").alias("hit"), F.explode(F.concat(flag_keys(), F.array(own))).alias("key"))
+    seen = arrivals.groupBy("key").agg(F.min("arrival").alias("first"), F.max("arrival.batch_time").alias("latest"),
+                                       F.max(F.when(F.col("key.flag") == "hit", F.col("hit"))).alias("hit"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        seen_hits = prior(out, "kafka_partition int, kafka_offset bigint, batch_id bigint", batch_id)
-        seen_keys = prior(keys_path, "flag string, day_key string, text string, batch_id bigint", batch_id)
-        arrivals = batch.select(*HIT_ID, "kafka_ts", "value").dropDuplicates(HIT_ID)
-        hits = (usable_hits(arrivals.drop("kafka_ts")).join(arrivals.select(*HIT_ID, "kafka_ts"), HIT_ID)
-                .join(seen_hits.select(*HIT_ID), HIT_ID, "left_anti")).persist()
-        try:
-            firsts = (hits.select(F.struct("kafka_ts", *HIT_ID).alias("_o"), F.explode(flag_keys()).alias("_k"))
-                      .groupBy(F.col("_k.flag").alias("flag"), F.col("_k.day").alias("day"),
-                               F.col("_k.text").alias("text"))
-                      .agg(F.min("_o").alias("_first"))
-                      .withColumn("day_key", F.coalesce(F.col("day").cast("string"), F.lit("")))
-                      .join(seen_keys.select("flag", "day_key", "text"), ["flag", "day_key", "text"], "left_anti")
-                      .persist())
-            _overwrite(firsts.select("flag", "day_key", "text", F.lit(batch_id).cast("bigint").alias("batch_id")),
-                       keys_path, ["batch_id"])
-            marks = (firsts.select(*[F.col(f"_first.{c}").alias(c) for c in HIT_ID], "flag")
-                     .groupBy(*HIT_ID).agg(*[F.max((F.col("flag") == f).cast("int")).alias(f) for f in FLAGS]))
-            flagged = (hits.join(marks, HIT_ID, "left")
-                       .select(*HIT_ID, "uvid", "ssid", "sstime", "cip", "day", F.lit(1).alias("pv"),
-                               *[F.coalesce(F.col(f), F.lit(0)).alias(f) for f in FLAGS],
-                               F.lit(batch_id).cast("bigint").alias("batch_id")))
-            _overwrite(flagged, out, ["batch_id"])
-            firsts.unpersist()
-        finally:
-            hits.unpersist()
+        flagged = (batch.where(F.col("first.batch_time") == F.col("latest"))
+                   .groupBy(*[F.col(f"first.{c}").alias(c) for c in HIT_ID])
+                   .agg(F.max("hit").alias("hit"), *[F.max((F.col("key.flag") == f).cast("int")).alias(f) for f in FLAGS]))
+        _overwrite(flagged.select(*HIT_ID, "hit.*", F.lit(1).alias("pv"), *FLAGS,
+                                  F.lit(batch_id).cast("bigint").alias("batch_id")), path, ["batch_id"])
 
-    return (source.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    return (seen.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint)
             .trigger(**_trigger(trigger)).start())
