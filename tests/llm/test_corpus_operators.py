@@ -270,3 +270,11 @@ def test_empty_tables_give_empty_results(spark, nothing):
                similarity.link_similar(nothing), similarity.one_of_each(nothing), line_templates.drop_recurring_lines(nothing),
                url_rules.judge_urls(nothing.withColumnRenamed("text", "url"), rules)):
         assert df.collect() == []
+
+
+def test_labelled_texts_without_letters_teach_nothing(spark):
+    docs = spark.createDataFrame([(1, "123", "en"), (2, "", "de"), (3, None, "fr")], "doc_id long, text string, lang string")
+    model = language.fit_languages(docs)
+    assert model.languages == []
+    found = language.identify_language(docs, model).collect()
+    assert {(r.lang_pred, r.rejected) for r in found} == {("und", True)}
