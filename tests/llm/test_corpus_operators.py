@@ -231,6 +231,19 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert Counter(tuple(r) for r in found) == expected
 
 
+def test_copies_neither_save_nor_lose_recurring_lines(spark):
+    rng = random.Random(9)
+    line = lambda: " ".join(words(rng, 12))
+    footer, page, changed = line(), [line() for _ in range(6)], [line() for _ in range(6)]
+    rows = [(i, [line(), line(), footer]) for i in range(20)] + [(100 + i, [*page, footer]) for i in range(60)]
+    for i in range(60):
+        copy = [x.split() for x in changed]
+        copy[rng.randrange(6)][rng.randrange(12)] = f"changed{'abcdefghij'[i % 10] * (1 + i // 10)}"
+        rows.append((200 + i, [" ".join(x) for x in copy]))
+    found = line_templates.drop_recurring_lines(spark.createDataFrame([(i, "\n".join(t)) for i, t in rows], "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == {i: "\n".join(x for x in t if x != footer) for i, t in rows}
+
+
 RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/es/ok", "allow"), ("a.example.org", "/es/ok/no", "block"),
          ("com", "/fr/", "allow"), ("com", "/", "block"), ("example.com", "/fr", "block")]
 

@@ -18,42 +18,62 @@ def leaf_of(line: Column, depth: int) -> Column:
     return F.xxhash64(F.size(F.split(line, " ")), F.substring_index(line, " ", depth))
 
 
-def widespread(rows: DataFrame, key: str, min_docs: int, own_share: float) -> DataFrame:
-    """Keys in ``min_docs`` documents or more that are not merely copies of each other.
+def halves_of(line: Column) -> Column:
+    """Hashes of a line's beginning and end, one of which outlives a changed word; short lines count whole."""
+    n = F.size(F.split(line, " "))
+    width = F.when(n < 10, n).otherwise(F.least(F.lit(8), F.floor(n / 2).cast("int")))
+    part = lambda count: F.xxhash64(F.call_function("substring_index", line, F.lit(" "), count))
+    return F.array(part(width), part(-width))
 
-    ``signature`` stands for the rest of the document (its lowest line hash, or the highest
-    where the line is the lowest itself) and is equal for most copies, so a key needs at least
-    ``min_docs`` signatures, and ``own_share`` of them for each document.
+
+def widespread(rows: DataFrame, key: str, by: str, least: int) -> DataFrame:
+    """Keys that stand beside ``least`` different values of ``by`` or more."""
+    return rows.groupBy(key, by).agg(F.lit(1).alias("one")).groupBy(key).count().where(F.col("count") >= least).select(key)
+
+
+def witnesses(lines: DataFrame, member: DataFrame, min_docs: int, own_text: float) -> DataFrame:
+    """``content, signature`` of the texts that say something of their own, equal signatures for copies.
+
+    A line is a text's own if neither its template nor its beginning or end stands in
+    ``min_docs`` different texts.  The lowest hash among them is the signature, so shared lines
+    never stand for the rest of a text.  Texts with less than ``own_text`` of their characters in
+    such lines are slightly changed copies, or nothing but boilerplate, and bear no witness.
     """
-    each = rows.groupBy(key, "signature").agg(F.count("*").alias("docs"))
-    return each.groupBy(key).agg(F.sum("docs").alias("docs"), F.count("*").alias("signatures")) \
-        .where((F.col("signatures") >= min_docs) & (F.col("signatures") >= own_share * F.col("docs"))).select(key)
+    halves = lines.select("content", "line", F.explode("halves").alias("part"))
+    shared = halves.join(widespread(halves, "part", "content", min_docs), "part").select("line")
+    known = lines.select("content", "line").join(member, "line")
+    shared = shared.unionByName(member.join(widespread(known, "template", "content", min_docs), "template").select("line")).distinct()
+    own = lines.join(materialise(shared, "shared-lines"), "line", "left_anti")
+    return own.groupBy("content").agg(F.min("line").alias("signature"), F.sum("size").alias("own"), F.first("total").alias("total")) \
+        .where(F.col("own") >= own_text * F.col("total")).select("content", "signature")
 
 
 def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_docs: int = 8,
-                         depth: int = 3, similarity: float = 0.75, own_share: float = 0.5) -> DataFrame:
+                         depth: int = 3, similarity: float = 0.75, own_text: float = 0.1) -> DataFrame:
     """``docs`` without the lines whose template recurs across documents, and ``n_dropped`` lines of each.
 
     Lines with as many words and the same first ``depth`` words share a leaf.  In a leaf the
     most frequent line is the template; lines that agree with it in ``similarity`` of their
     words belong to it, and what differs counts as variable.  Other lines are their own
     template.  A template recurs if it stands in ``min_docs`` documents that are no copies of
-    each other, so copied documents keep their lines.
+    each other and have ``own_text`` of their characters to themselves.  However many copies a
+    document has, they count once, so they keep their lines and save no others.
 
     Lines end at a line feed.  Texts without a dropped line stay as they are, null and empty
     ones too; repeated rows are treated alike.  An input column ``n_dropped`` is replaced.
     """
     docs = docs.drop("n_dropped")
     key, text = row_key(id_column, text_column), F.col(text_column)
-    hashes = F.transform(F.array_remove(F.array_distinct(masked_lines(text)), ""),
-                         lambda x: F.struct(F.xxhash64(x).alias("line"), leaf_of(x, depth).alias("leaf")))
+    hashes = F.transform(F.array_remove(F.array_distinct(masked_lines(text)), ""), lambda x: F.struct(
+        F.xxhash64(x).alias("line"), leaf_of(x, depth).alias("leaf"), halves_of(x).alias("halves"), F.length(x).alias("size")))
     lines = docs.select(key.alias("doc"), hashes.alias("lines")).select(
-        "doc", F.array_min("lines.line").alias("low"), F.array_max("lines.line").alias("high"), F.explode("lines").alias("at")) \
-        .select("doc", F.when(F.col("low") == F.col("at.line"), F.col("high")).otherwise(F.col("low")).alias("signature"),
-                "at.line", "at.leaf").distinct()
+        "doc", F.xxhash64(F.array_sort("lines.line")).alias("content"),
+        F.aggregate("lines.size", F.lit(0).cast("long"), lambda n, x: n + x).alias("total"), F.explode("lines").alias("at")) \
+        .select("doc", "content", "total", "at.*")
     lines = materialise(lines, "line-hashes")
+    once = materialise(lines.drop("doc").dropDuplicates(["content", "line"]), "distinct-texts")
 
-    leaves = materialise(widespread(lines.select("leaf", "doc", "signature").distinct(), "leaf", min_docs, own_share), "leaves")
+    leaves = materialise(widespread(once, "leaf", "content", min_docs), "leaves")
     seen = docs.select(F.explode(F.array_distinct(masked_lines(text))).alias("text")).where("text != ''") \
         .withColumn("leaf", leaf_of(F.col("text"), depth)).join(leaves, "leaf").groupBy("leaf", "text").count()
     seen = materialise(seen, "leaf-lines")
@@ -63,7 +83,8 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
     member = seen.join(usual, "leaf").select(
         F.xxhash64("text").alias("line"), F.when(same >= similarity * F.size(words), F.col("leaf")).otherwise(F.xxhash64("text")).alias("template"))
     member = materialise(member, "templates")
-    recurring = widespread(lines.join(member, "line").select("template", "doc", "signature").distinct(), "template", min_docs, own_share)
+    known = once.select("content", "line").join(member, "line").join(witnesses(once, member, min_docs, own_text), "content")
+    recurring = widespread(known, "template", "signature", min_docs)
     drop = lines.join(member.join(recurring, "template").select("line"), "line").groupBy("doc").agg(F.collect_set("line").alias("drop"))
 
     raw = F.split(text, "\n")
