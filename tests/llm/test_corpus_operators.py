@@ -244,6 +244,17 @@ def test_copies_neither_save_nor_lose_recurring_lines(spark):
     assert {r["doc_id"]: r["text"] for r in found.collect()} == {i: "\n".join(x for x in t if x != footer) for i, t in rows}
 
 
+@pytest.mark.parametrize("shared, own", [(10, 5), (2, 3)])
+def test_boilerplate_of_several_lines_goes_whole(spark, shared, own):
+    rng = random.Random(10)
+    for _ in range(3):
+        header = [" ".join(words(rng, 12)) for _ in range(shared)]
+        texts = [[" ".join(words(rng, 12)) for _ in range(own)] for _ in range(60)]
+        docs = spark.createDataFrame([(i, "\n".join(header + t)) for i, t in enumerate(texts)], "doc_id long, text string")
+        found = line_templates.drop_recurring_lines(docs).collect()
+        assert {r["doc_id"]: r["text"] for r in found} == {i: "\n".join(t) for i, t in enumerate(texts)}
+
+
 RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/es/ok", "allow"), ("a.example.org", "/es/ok/no", "block"),
          ("com", "/fr/", "allow"), ("com", "/", "block"), ("example.com", "/fr", "block")]
 
