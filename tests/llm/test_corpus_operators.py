@@ -302,3 +302,17 @@ def test_labelled_texts_without_letters_teach_nothing(spark):
     assert model.languages == []
     found = language.identify_language(docs, model).collect()
     assert {(r.lang_pred, r.rejected) for r in found} == {("und", True)}
+
+
+def test_unknown_languages_and_noise_are_rejected(spark):
+    rng = random.Random(4)
+    stems = {"xx": "an er th in on re", "yy": "ou eau ai qu é il", "zz": "ich sch ung ü ei af"}
+    text = lambda lang: " ".join(words(rng, rng.randint(20, 200), stems[lang]))
+    half = text("xx")[:80]
+    odd = (half + " 0 " * 14 + "w" + " 0 " * 14 + half, "xx")  # a text with an odd middle, made up for this test
+    known = [(text(k), k) for k in ("xx", "yy") for _ in range(100)] + [odd]
+    model = language.fit_languages(spark.createDataFrame(known, "text string, lang string"))
+    noise = ["".join(rng.choices("bcdfghjklmnpqrstvwxz ", k=300)) for _ in range(50)]  # garbled text made up for this test
+    rows = [(text(k), k == "zz") for k in stems for _ in range(50)] + [(t, True) for t in noise]
+    found = language.identify_language(spark.createDataFrame(rows, "text string, foreign boolean"), model)
+    assert found.where("rejected != foreign").count() == 0

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, functions as F
 from tidemark.llm.common import mix
 
 DIMENSIONS = 4096
-SNIPPET = 24
+SNIPPETS = (24, 96, 384)
+BANDS = 12
 
 
 @cache
@@ -40,17 +41,22 @@ def ngram_counts(text: str | None) -> np.ndarray | None:
 
 @dataclass
 class Centroids:
-    """Fitted model: inverse document frequencies, unit centroids, their languages, the least similarity."""
+    """Fitted model: inverse document frequencies, unit centroids, their languages, and the least similarity by length."""
 
     idf: np.ndarray
     centres: np.ndarray
     languages: list[str]
-    floor: float
+    floors: np.ndarray
 
     def similarity(self, counts: list[np.ndarray] | np.ndarray) -> np.ndarray:
         return unit(np.log1p(np.array(counts, np.float32)) * self.idf) @ self.centres.T
 
 
+def band(counts: np.ndarray) -> np.ndarray:
+    """Length band of each row of counts: four times the n-grams are one band more."""
+    return np.minimum(np.log2(np.maximum(counts.sum(-1), 1)) // 2, BANDS - 1).astype(int)
+
+
 def unpack(packed: list[bytes]) -> np.ndarray:
     """A row of counts for each compressed vector."""
     out = np.empty((len(packed), DIMENSIONS), np.float32)
@@ -64,12 +70,30 @@ def unit(rows: np.ndarray) -> np.ndarray:
 
 
 def cluster(rows: np.ndarray, k: int, rng: np.random.Generator, rounds: int = 15) -> np.ndarray:
-    """Unit centroids of unit rows by k-means on the sphere."""
+    """Unit centroids of unit rows by k-means on the sphere, without those of less than 2 % of the rows.
+
+    A few wrongly labelled texts would otherwise have a centroid that draws all of their true language.
+    """
     centres = rows[rng.choice(len(rows), min(k, len(rows)), replace=False)]
     for _ in range(rounds):
         own = (rows @ centres.T).argmax(1)
         centres = unit(np.array([rows[own == i].sum(0) if (own == i).any() else c for i, c in enumerate(centres)]))
-    return centres
+    return centres[np.bincount((rows @ centres.T).argmax(1), minlength=len(centres)) >= 0.02 * len(rows)]
+
+
+def least_similarity(bands: np.ndarray, scores: np.ndarray, enough: int = 20) -> np.ndarray:
+    """For each length band half of what a language's held-out texts usually reach, or what 95 % of them do if that is less.
+
+    Neither moves with a few odd or wrongly labelled texts, and unusual ones, such as one word
+    over and over, still pass.
+    A band with fewer than ``enough`` of them takes the value of the next shorter one, as
+    similarity grows with length.  Texts shorter than any such band are too short to tell.
+    """
+    out = np.zeros(BANDS, np.float32)
+    for i in range(BANDS):
+        own = scores[bands == i]
+        out[i] = min(np.median(own) / 2, np.quantile(own, 0.05)) if len(own) >= enough else out[max(i - 1, 0)]
+    return out
 
 
 def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang",
@@ -77,11 +101,12 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: s
     """Fit on about ``sample_per_language`` rows of each language, chosen by a hash of their text.
 
     Rows without a language or without a letter teach nothing.  The least similarity that
-    still counts as a language is half of what the worst of the sample's snippets reaches.
+    still counts as a language is learned for each language and length: from whole texts and
+    pieces of them, each compared with centroids of the other half of the sample.
     """
     known = labelled.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).dropna()
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    nothing = Centroids(np.ones(DIMENSIONS), np.zeros((0, DIMENSIONS)), [], 0.0)
+    nothing = Centroids(np.ones(DIMENSIONS), np.zeros((0, DIMENSIONS)), [], np.zeros((0, BANDS)))
     if not counts:
         return nothing
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, sample_per_language / n))])
@@ -91,9 +116,8 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: s
     def vectors(texts: pd.Series) -> pd.Series:
         out = []
         for t in texts:
-            middle = len(t) // 2
-            pair = [ngram_counts(t), ngram_counts(t[middle:middle + SNIPPET])]
-            out.append([zlib.compress(v.astype(np.float32).tobytes(), 1) for v in pair if v is not None])
+            pieces = [t[(len(t) - n) // 2:(len(t) + n) // 2] for n in SNIPPETS if n < len(t)]
+            out.append([zlib.compress(v.astype(np.float32).tobytes(), 1) for v in map(ngram_counts, [t, *pieces]) if v is not None])
         return pd.Series(out)
 
     rows = known.where(drawn).select("lang", vectors("text").alias("v")).collect()
@@ -101,29 +125,34 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: s
     if not rows:
         return nothing
     names, rng = np.array([r["lang"] for r in rows]), np.random.default_rng(0)
-    snippets = [r["v"][1] for r in rows if len(r["v"]) > 1]
     whole = unpack([r["v"][0] for r in rows])
     np.log1p(whole, out=whole)
     idf = (np.log((1 + len(whole)) / (1 + (whole > 0).sum(0))) + 1).astype(np.float32)
     whole *= idf
     whole /= np.maximum(np.linalg.norm(whole, axis=1, keepdims=True), 1e-12)
-    centres, languages = [], []
+    centres, languages, floors = [], [], []
     for lang in sorted(set(names)):
-        own = cluster(whole[names == lang], centroids, rng)
+        at = np.flatnonzero(names == lang)
+        own = cluster(whole[at], centroids, rng)
         centres.append(own)
         languages += [lang] * len(own)
-    model = Centroids(idf, np.concatenate(centres).astype(np.float32), languages, 0.0)
-    parts = (unpack(snippets[at:at + 256]) for at in range(0, len(snippets), 256))
-    model.floor = min((float(model.similarity(part).max(1).min()) for part in parts), default=0.0) / 2
-    return model
+        bands, scores = [np.zeros(0, int)], [np.zeros(0)]
+        for half, rest in ((at[::2], at[1::2]), (at[1::2], at[::2])):
+            others = Centroids(idf, cluster(whole[rest], centroids, rng), [], floors) if len(rest) else None
+            for i in half if others else []:
+                counts = unpack(rows[i]["v"])
+                bands.append(band(counts))
+                scores.append(others.similarity(counts).max(1))
+        floors += [least_similarity(np.concatenate(bands), np.concatenate(scores))] * len(own)
+    return Centroids(idf, np.concatenate(centres).astype(np.float32), languages, np.array(floors))
 
 
 def identify_language(docs: DataFrame, model: Centroids, text_column: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (cosine to the nearest centroid) and ``rejected``.
 
     Whole texts are read.  A text that is null or has no letter gets ``und``, score 0 and is
-    rejected, as is every text if the model knows no language.  A text too far from every
-    centroid is rejected too but keeps its nearest language.  Input columns with the names of
+    rejected, as is every text if the model knows no language.  A text farther from its nearest
+    centroid than texts of that language and length are is rejected too but keeps the language.  Input columns with the names of
     the new ones are replaced.
     """
 
@@ -134,12 +163,13 @@ def identify_language(docs: DataFrame, model: Centroids, text_column: str = "tex
             counts = [ngram_counts(t) for t in texts[at:at + 256]]
             rows = [i for i, c in enumerate(counts) if c is not None]
             if rows:
-                near = model.similarity([counts[i] for i in rows])
+                found = np.array([counts[i] for i in rows])
+                near = model.similarity(found)
                 best = near.max(1).clip(0, 1)
                 where = [at + i for i in rows]
                 out.loc[where, "lang_pred"] = [model.languages[i] for i in near.argmax(1)]
                 out.loc[where, "score"] = best.astype(float)
-                out.loc[where, "rejected"] = best < model.floor
+                out.loc[where, "rejected"] = best < model.floors[near.argmax(1), band(found)]
         return out
 
     docs = docs.drop("lang_pred", "score", "rejected")
