@@ -316,3 +316,12 @@ def test_unknown_languages_and_noise_are_rejected(spark):
     rows = [(text(k), k == "zz") for k in stems for _ in range(50)] + [(t, True) for t in noise]
     found = language.identify_language(spark.createDataFrame(rows, "text string, foreign boolean"), model)
     assert found.where("rejected != foreign").count() == 0
+
+
+def test_a_much_copied_text_does_not_hide_its_language(spark):
+    rng = random.Random(5)
+    stems = {"xx": "an er th in on re", "yy": "ou eau ai qu é il"}
+    rows = [(" ".join(words(rng, 40, stems[k])), k) for k in stems for _ in range(60)]
+    docs = spark.createDataFrame(rows + [rows[0]] * 20_000, "text string, lang string")
+    found = language.identify_language(docs, language.fit_languages(docs, sample_per_language=40))
+    assert found.where("lang_pred != lang").count() == 0

@@ -98,19 +98,20 @@ def least_similarity(bands: np.ndarray, scores: np.ndarray, enough: int = 20) ->
 
 def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang",
                   sample_per_language: int = 400, centroids: int = 4) -> Centroids:
-    """Fit on about ``sample_per_language`` rows of each language, chosen by a hash of their text.
+    """Fit on about ``sample_per_language`` different texts of each language, chosen by a hash.
 
-    Rows without a language or without a letter teach nothing.  The least similarity that
+    Copies count once.  Rows without a language or without a letter teach nothing.  The least similarity that
     still counts as a language is learned for each language and length: from whole texts and
     pieces of them, each compared with centroids of the other half of the sample.
     """
-    known = labelled.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).dropna()
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    known = labelled.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).dropna().where(F.col("text").rlike(r"\p{L}"))
+    pick = F.xxhash64(F.lit("sample"), "text")
+    counts = {r["lang"]: r["count"] for r in known.select("lang", pick.alias("pick")).distinct().groupBy("lang").count().collect()}
     nothing = Centroids(np.ones(DIMENSIONS), np.zeros((0, DIMENSIONS)), [], np.zeros((0, BANDS)))
     if not counts:
         return nothing
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, sample_per_language / n))])
-    drawn = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
+    drawn = F.pmod(pick, F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
 
     @F.pandas_udf("array<binary>")
     def vectors(texts: pd.Series) -> pd.Series:
@@ -120,7 +121,7 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: s
             out.append([zlib.compress(v.astype(np.float32).tobytes(), 1) for v in map(ngram_counts, [t, *pieces]) if v is not None])
         return pd.Series(out)
 
-    rows = known.where(drawn).select("lang", vectors("text").alias("v")).collect()
+    rows = known.where(drawn).distinct().select("lang", vectors("text").alias("v")).collect()
     rows = sorted((r for r in rows if r["v"]), key=lambda r: (r["lang"], r["v"]))
     if not rows:
         return nothing
