@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.llm import (contamination, credentials, language, line_templates, neighbours, packing, repeats,
-                          sharding, similarity, url_rules)
+from tidemark.llm import (collocations, contamination, credentials, language, line_templates, main_text, neighbours, packing,
+                          repeats, sharding, similarity, url_rules, whitening)
 from tidemark.sources.tables import load
 
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -75,3 +75,19 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(load(spark, root, "pages").select("page_id", "url"), rules) \
         .select("page_id", "host", "path", "rule", "verdict")
+
+
+def frequent_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return collocations.mine_collocations(load(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every crawled page, without what stands around it."""
+    return main_text.extract_main_text(load(spark, root, "pages").select("page_id", "url", "html")) \
+        .withColumn("n_chars", F.length("text").cast("long"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the first four principal components, with variance one."""
+    return whitening.whiten(load(spark, root, "embeddings"))
