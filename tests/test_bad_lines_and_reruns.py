@@ -1,4 +1,4 @@
-"""Lines and reruns that once broke jobs: very long tags, a staging folder used again."""
+"""Lines and reruns that once broke jobs: very long tags, upserts that follow each other."""
 
 from __future__ import annotations
 
@@ -13,14 +13,14 @@ def test_strict_tags_of_any_length(spark):
     assert {r["value"]: r["ok"] for r in rows.select("value", strict_line(rows.value).alias("ok")).collect()} == cases
 
 
-def test_shared_staging_brings_nothing_back(spark, scratch):
+def test_later_upserts_bring_nothing_back(spark, scratch):
     def cells(day: str, value: str):
         return spark.createDataFrame([("k", "active_info", day, value)], "row_key string, family string, qualifier string, value string")
 
-    store, staging = f"{scratch}/store", f"{scratch}/staging"
+    store = f"{scratch}/store"
     first = cells("2026-03-01", "old").selectExpr("*", "timestamp'2026-03-01 00:00:00' as written_at")
     history.write_store(first, store)
     for day, value in (("2026-03-01", "v1"), ("2026-03-01", "v2"), ("2026-03-02", "w")):
-        history.upsert(spark, store, cells(day, value), staging)
+        history.upsert(spark, store, cells(day, value))
     found = history.latest_cells(history.read_store(spark, store)).collect()
     assert {str(r["qualifier"]): r["value"] for r in found} == {"2026-03-01": "v2", "2026-03-02": "w"}

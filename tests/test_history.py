@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
+import os
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import history
@@ -40,7 +44,7 @@ def test_cell_key_and_json(spark):
 
 
 def test_upsert_latest_write_wins_and_other_days_stay(spark, scratch):
-    store, staging = f"{scratch}/store", f"{scratch}/staging"
+    store = f"{scratch}/store"
     old = spark.createDataFrame(
         [("k1", "active_info", "2026-03-01", "old", dt.datetime(2026, 3, 1, 1)),
          ("k1", "active_info", "2026-03-01", "older", dt.datetime(2026, 2, 1, 1)),
@@ -49,10 +53,10 @@ def test_upsert_latest_write_wins_and_other_days_stay(spark, scratch):
     history.write_store(old, store)
     new = spark.createDataFrame([("k1", "active_info", "2026-03-01", "new"), ("k3", "active_info", "2026-03-01", "n3")],
                                 "row_key string, family string, qualifier string, value string")
-    assert history.upsert(spark, store, new, staging) == ["2026-03-01"]
+    assert history.upsert(spark, store, new) == ["2026-03-01"]
     after = {(r.row_key, r.qualifier): r.value for r in history.latest_cells(history.read_store(spark, store)).collect()}
     assert after == {("k1", "2026-03-01"): "new", ("k3", "2026-03-01"): "n3", ("k2", "2026-02-01"): "keep"}
-    history.upsert(spark, store, new, f"{scratch}/staging2")
+    history.upsert(spark, store, new)
     again = {(r.row_key, r.qualifier): r.value for r in history.latest_cells(history.read_store(spark, store)).collect()}
     assert again == after
 
@@ -79,10 +83,55 @@ def test_backfill_twice_gives_the_same_store(spark, scratch):
     history.write_store(spark.createDataFrame(
         [], "row_key string, family string, qualifier string, value string, written_at timestamp"), store)
     snap = _snap(spark, [_row("2026-03-01", 1), _row("2026-03-02", 1, gold=99), _row("2026-03-05", 2)])
-    history.backfill(spark, store, snap, "2026-03-01", "2026-03-05", f"{scratch}/s1")
+    history.backfill(spark, store, snap, "2026-03-01", "2026-03-05")
     first = sorted((r.row_key, r.qualifier, r.value) for r in
                    history.latest_cells(history.read_store(spark, store)).collect())
-    history.backfill(spark, store, snap, "2026-03-01", "2026-03-05", f"{scratch}/s2")
+    history.backfill(spark, store, snap, "2026-03-01", "2026-03-05")
     second = sorted((r.row_key, r.qualifier, r.value) for r in
                     history.latest_cells(history.read_store(spark, store)).collect())
     assert first == second and [q for _, q, _ in first] == ["2026-03-01", "2026-03-02"]
+
+
+def _cells(spark, rows):
+    return spark.createDataFrame(rows, "row_key string, family string, qualifier string, value string")
+
+
+def test_upsert_over_other_cells_writes_only_its_days(spark, scratch):
+    base = _cells(spark, [("k1", "f", "2026-03-01", "a"), ("k2", "f", "2026-03-02", "b")]).selectExpr("*", "timestamp'2026-03-01 00:00:00' as written_at")
+    store = f"{scratch}/store"
+    assert history.upsert(spark, store, _cells(spark, [("k3", "f", "2026-03-02", "c")]), base=base) == ["2026-03-02"]
+    assert os.listdir(glob.glob(f"{store}/data/run=*")[0] + "/qualifier=2026-03-02") and len(glob.glob(f"{store}/data/*/qual*")) == 1
+    assert {r.row_key for r in history.read_store(spark, store, base).collect()} == {"k1", "k2", "k3"}
+    assert {r.row_key for r in history.read_store(spark, store, base, ["2026-03-01"]).collect()} == {"k1"}
+
+
+def test_files_of_a_dead_writer_are_not_read(spark, scratch):
+    store = f"{scratch}/store"
+    history.upsert(spark, store, _cells(spark, [("k1", "f", "2026-03-01", "a")]))
+    table = history.open_store(spark, store)
+    version = table.version()
+    table.write(_cells(spark, [("k1", "f", "2026-03-01", "lost")]).selectExpr("*", "current_timestamp() as written_at"))
+    assert [r.value for r in history.read_store(spark, store).collect()] == ["a"]
+    history.upsert(spark, store, _cells(spark, [("k1", "f", "2026-03-01", "b")]))
+    assert [r.value for r in table.read(version).collect()] == ["a"]
+    with pytest.raises(RuntimeError):
+        table.commit(version)
+
+
+def test_a_lookup_skips_files_without_its_keys(spark, scratch):
+    store = f"{scratch}/store"
+    cells = spark.range(40_000).selectExpr("format_string('%08d', id * 7 % 40000) row_key", "'f' family", "'2026-03-01' qualifier",
+                                           "sha2(string(id), 512) value", "current_timestamp() written_at")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        history.write_store(cells, store)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    wanted = [f"{k:08d}" for k in range(20_000, 20_012)]
+    groups = [pq.ParquetFile(f).metadata.row_group(0).column(0) for f in glob.glob(f"{store}/data/*/*/part-*")]
+    assert len(groups) > 4 and sum(g.statistics.min <= wanted[-1] and g.statistics.max >= wanted[0] for g in groups) <= 2
+    found = history.with_keys(history.read_store(spark, store), spark.createDataFrame([(k,) for k in [*wanted, "none", None]], "row_key string"))
+    assert sorted(r.row_key for r in found.collect()) == wanted
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [Or(" in plan or "Or(In(row_key" in plan
+    assert history.with_keys(found, spark.createDataFrame([], "row_key string")).count() == 0

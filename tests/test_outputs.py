@@ -1,9 +1,11 @@
-"""What the jobs leave on disk: per-file archive redo, one JSON file per folder, sorted CSV, adjacent statements."""
+"""What the jobs leave on disk: archive redo, one JSON file per folder, sorted CSV, adjacent statements."""
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -12,27 +14,42 @@ from tidemark.operators.catalog import tenant_catalog
 from tidemark.operators.ingest import insert_statements
 from tidemark.sinks.exports import json_export_by, write_statements
 from tidemark.sources.tables import load
-
-
-def _files(folder):
-    return {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{folder}/**/part-*", recursive=True)}
-
-
-def test_redo_of_one_source_file_touches_only_its_folders(spark, small, scratch):
-    lines = load(spark, small, "tslog_lines").where(F.col("value").isNotNull())
-    lake = f"{scratch}/lake"
-    archive.write_lake(archive.split_tag(lines), lake, by_source_file=True)
-    before = _files(lake)
-    first = lines.agg(F.min("source_file")).first()[0]
-    archive.write_lake(archive.split_tag(lines.where(F.col("source_file") == first)), lake, by_source_file=True)
-    after = _files(lake)
-    mine = f"source_file={first}"
-    assert {p: t for p, t in before.items() if mine not in p} == {p: t for p, t in after.items() if mine not in p}
-    assert all(p not in before for p in after if mine in p)
-    counts = archive.lake_counts(spark, lake, by_source_file=True)
-    assert counts.agg(F.sum("lines")).first()[0] == archive.split_tag(lines).count()
-    folders = {os.path.dirname(p) for p in after}
-    assert len(folders) == len(after)
+from tidemark.sources.topics import TOPIC_TABLE_SCHEMA
+
+
+def _lake_lines(spark, rows):
+    # made-up raw lines: day of the month, source file, line
+    return spark.createDataFrame([("t 1", 0, i, None, None, dt.date(2026, 3, day), file, value) for i, (day, file, value) in enumerate(rows)],
+                                 TOPIC_TABLE_SCHEMA)
+
+
+def _shown(spark, table):
+    return {(r.report_time.day, r.table_name): r.value for r in spark.table(table).collect()}
+
+
+def test_a_corrected_redo_replaces_its_day(spark, scratch):
+    table = f"redo_{uuid.uuid4().hex}"
+    both = [(1, "a", "coin_flow|1"), (1, "a", "old_flow|2"), (2, "a", "coin_flow|3"), (2, "a", "old_flow|4")]
+    assert archive.archive_lines(_lake_lines(spark, both), scratch, table) == {"t 1": "ok"}
+    files = glob.glob(f"{scratch}/**/part-*", recursive=True)
+    corrected = _lake_lines(spark, [(1, "a", "coin_flow|9"), (1, "a", "bad line"), (2, "a", "coin_flow|8")])
+    archive.archive_lines(corrected, scratch, table, days=["2026-03-01"])
+    assert _shown(spark, table) == {(1, "coin_flow"): "9", (2, "coin_flow"): "3", (2, "old_flow"): "4"}
+    archive.archive_lines(corrected.limit(0), scratch, table, days=["2026-03-01"])
+    assert _shown(spark, table) == {(2, "coin_flow"): "3", (2, "old_flow"): "4"}
+    assert all(os.path.exists(f) for f in files)
+
+
+def test_a_redo_of_one_source_file_replaces_that_file(spark, scratch):
+    table, odd = f"redo_{uuid.uuid4().hex}", "b 100%+it's.log"
+    lines = _lake_lines(spark, [(1, "a.log", "coin_flow|1"), (1, odd, "coin_flow|2"), (2, odd, "old_flow|3")])
+    archive.archive_lines(lines, scratch, table, by_source_file=True)
+    assert {(r.source_file, r.table_name, r.value) for r in spark.table(table).collect()} == \
+        {("a.log", "coin_flow", "1"), (odd, "coin_flow", "2"), (odd, "old_flow", "3")}
+    archive.archive_lines(_lake_lines(spark, [(1, odd, "coin_flow|5"), (1, "a.log", "coin_flow|6")]), scratch, table,
+                          source_files=[odd], by_source_file=True)
+    assert {(r.source_file, r.value) for r in spark.table(table).collect()} == {("a.log", "1"), (odd, "5")}
+    assert {(r.source_file, r.lines) for r in archive.lake_counts(spark, table).collect()} == {("a.log", 1), (odd, 1)}
 
 
 def test_json_export_one_file_per_folder(spark, small, scratch):

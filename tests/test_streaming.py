@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import json
 import os
 import shutil
+import tempfile
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import archive, ingest, traffic
 from tidemark.operators.catalog import tenant_catalog
 from tidemark.sinks import event_tables
-from tidemark.sources.topics import TOPIC_TABLE_SCHEMA, WEB_HITS_SCHEMA, file_topics
+from tidemark.sources.topics import POSITIONS_SCHEMA, TOPIC_TABLE_SCHEMA, WEB_HITS_SCHEMA, file_topics, starting_offsets
 from tidemark.streaming import jobs
 from tidemark.streaming.ingest import IngestTargets, run_to_end, start_ingest
 
@@ -143,3 +145,23 @@ def test_archive_and_counts_streams(spark, scratch):
     counts = {(r.table_name, str(r.event_day)): r.rows for r in jobs.current_counts(spark, f"{scratch}/counts").collect()}
     assert counts == {("coin_flow", "2026-03-01"): 2, ("old_flow", "2026-03-01"): 1, ("coin_flow", "2026-03-02"): 2,
                       ("old_flow", "2026-03-03"): 1, ("coin_flow", "2026-03-03"): 1}
+
+
+def test_topics_start_where_told(spark, scratch):
+    lines = _lines(spark).unionByName(_lines(spark).where("kafka_offset < 3").withColumn("kafka_partition", F.lit(1)))
+    lines.coalesce(1).write.parquet(f"{scratch}/topic")
+    plan = lambda start: topics_from(spark, scratch, start)
+    every = {(p, o) for p in (0, 1) for o in range(10 if p == 0 else 3)} - {(0, 5)}
+    assert plan(None) == every
+    saved = spark.createDataFrame([("t1", 0, 3), ("t1", 0, 6), ("t2", 1, 9)], POSITIONS_SCHEMA)
+    assert plan(saved) == {(p, o) for p, o in every if p == 1 or o > 6}
+    assert plan(saved.limit(0)) == every
+    assert plan(dt.datetime(2026, 3, 2)) == {(p, o) for p, o in every if o >= 2}
+    assert json.loads(starting_offsets(saved.where("kafka_offset > 3"), {"log-1": "t1", "log-2": "t2"}, 2)) == \
+        {"log-1": {"0": 7, "1": -2}, "log-2": {"0": -2, "1": 10}}
+
+
+def topics_from(spark, scratch, start):
+    out = tempfile.mkdtemp(dir=scratch)
+    run_to_end(jobs.capture_topics(file_topics(spark, f"{scratch}/topic", start=start), f"{out}/rows", f"{out}/ckpt", {"availableNow": True}))
+    return {(r.kafka_partition, r.kafka_offset) for r in spark.read.parquet(f"{out}/rows").collect()}

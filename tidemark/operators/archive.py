@@ -1,14 +1,17 @@
 """The raw-log lake: payloads split by tenant, table and day, written as text.
 
-The archive never consults the catalog: every strict line is kept, unknown
-tables included.  Writes replace only the partitions they produce (dynamic
-partition overwrite), so re-running a day or one source file is idempotent
-and leaves everything else alone.
+The archive never consults the catalog of event tables: every strict line is kept, unknown
+tables included.  Each run writes all tenants at once into a folder of its own, and the lake's
+table then points at it for the days (or source files) that the run covers.  Partitions that the
+run no longer has any line for leave the table, so a corrected rerun replaces its days as a whole
+and touches nothing else.  Files of replaced runs stay until the storage's own rules remove them.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +39,8 @@ def raw_folder(lines: DataFrame, tenant: str, day) -> DataFrame:
                        & F.col("value").isNotNull())
 
 
-def write_lake(rows: DataFrame, lake: str, by_source_file: bool = False) -> None:
-    """Write ``payload`` text under tenant/table_name/report_time[/source_file], replacing those folders only.
+def write_lake(rows: DataFrame, folder: str, by_source_file: bool = False) -> None:
+    """Write ``payload`` text under tenant/table_name/report_time[/source_file] of a new folder.
 
     The rebalance hint lets adaptive execution split a hot folder (one table
     can hold a third of the lines) over several tasks and files.
@@ -45,70 +48,81 @@ def write_lake(rows: DataFrame, lake: str, by_source_file: bool = False) -> None
     parts = LAKE_PARTITIONS + (["source_file"] if by_source_file else [])
     (rows.select(F.col("payload").alias("value"), "tenant", "table_name",
                  F.col("report_day").alias("report_time"), *(["source_file"] if by_source_file else []))
-     .hint("rebalance", *parts)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).text(lake))
+     .hint("rebalance", *parts).write.partitionBy(*parts).text(folder))
 
 
-def archive_days(spark: SparkSession, lines: DataFrame, lake: str, days=None,
-                 by_source_file: bool = False) -> dict[str, str]:
-    """Archive the chosen report days (all when ``days`` is None), one write per tenant.
+def folder_counts(lake: DataFrame) -> DataFrame:
+    """Per written folder: archived lines, payload characters and where the folder lies."""
+    keys = [c for c in lake.columns if c != "value"]
+    return lake.groupBy(*keys).agg(F.count("*").alias("lines"), F.sum(F.length("value")).cast("bigint").alias("payload_chars"),
+                                   F.min("_metadata.file_path").alias("file"))
 
-    Returns each tenant's status, ``ok`` or the error text, so one tenant's
-    failure does not stop the others.
+
+def archive_lines(lines: DataFrame, lake: str, table: str, days=None, source_files=None,
+                  by_source_file: bool = False) -> dict[str, str]:
+    """Archive raw folders and let ``table`` show them in place of what it had for them.
+
+    The run covers the chosen report days and source files, all when None.  Returns each
+    tenant's status, ``ok`` or the error text; on an error the table stays as it was.
     """
+    spark = lines.sparkSession
     chosen = lines.where(F.col("value").isNotNull())
     if days is not None:
         chosen = chosen.where(F.col("report_day").isin([F.lit(str(d)).cast("date") for d in days]))
-    tenants = [r[0] for r in chosen.select("tenant").distinct().collect()]
-    status = {}
-    for tenant in sorted(tenants):
-        try:
-            write_lake(split_tag(chosen.where(F.col("tenant") == tenant)), lake, by_source_file)
-            status[tenant] = "ok"
-        except Exception as exc:
-            log.error("archive of tenant %s failed: %s", tenant, exc)
-            status[tenant] = f"failed: {exc}"
-    for tenant, outcome in status.items():
-        log.info("archive %s: %s", tenant, outcome)
-    return status
-
-
-def read_lake(spark: SparkSession, lake: str, by_source_file: bool = False) -> DataFrame:
-    return spark.read.schema(FILE_LAKE_SCHEMA if by_source_file else LAKE_SCHEMA).text(lake)
-
-
-def lake_counts(spark: SparkSession, lake: str, by_source_file: bool = False) -> DataFrame:
-    """Per written folder: archived lines and payload characters."""
-    keys = ["tenant", "table_name", F.col("report_time").alias("report_day")]
-    if by_source_file:
-        keys.append("source_file")
-    return (read_lake(spark, lake, by_source_file).groupBy(*keys)
-            .agg(F.count("*").alias("lines"), F.sum(F.length("value")).cast("bigint").alias("payload_chars")))
-
-
-def register_partitions(spark: SparkSession, table: str, lake: str, counts: DataFrame) -> DataFrame:
-    """Register each archived folder as a partition of an external text table.
-
-    The partition list is metadata (tenants x tables x days), so it is
-    collected to issue the DDL; re-adding an existing partition changes nothing.
+    if source_files is not None:
+        chosen = chosen.where(F.col("source_file").isin(list(source_files)))
+    tenants = sorted(r[0] for r in chosen.select("tenant").distinct().collect())
+    run = f"{lake.rstrip('/')}/run-{uuid.uuid4().hex}"
+    schema = FILE_LAKE_SCHEMA if by_source_file else LAKE_SCHEMA
+    try:
+        write_lake(split_tag(chosen), run, by_source_file)
+        some = spark.read.text(run).inputFiles()  # without a folder to find them in, keys can't be read
+        written = folder_counts(spark.read.schema(schema).text(run)).collect() if some else []
+        show_partitions(spark, table, lake, schema, written, days, source_files)
+        outcome = "ok"
+    except Exception as exc:
+        log.exception("archive run %s failed", run)
+        outcome = f"failed: {exc}"
+    return dict.fromkeys(tenants, outcome)
+
+
+def _spec(row: dict, keys: list[str]) -> str:
+    text = lambda value: str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return "PARTITION (" + ", ".join(f"{k}='{text(row[k])}'" for k in keys) + ")"
+
+
+def show_partitions(spark: SparkSession, table: str, lake: str, schema: str, written: list, days=None, source_files=None) -> None:
+    """Point the partitions of an external text table at newly written folders.
+
+    Partitions of the covered days and source files that were not written again leave the table.
+    The list of partitions is metadata (tenants x tables x days), so it is worked on here.
     """
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({LAKE_SCHEMA}) USING text "
-              f"PARTITIONED BY (tenant, table_name, report_time) LOCATION '{lake}'")
-    specs = counts.select("tenant", "table_name", "report_day").distinct().collect()
-    for i in range(0, len(specs), 500):
-        clause = " ".join(
-            f"PARTITION (tenant='{r.tenant}', table_name='{r.table_name}', report_time='{r.report_day}')"
-            for r in specs[i:i + 500])
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {clause}")
-    return registered_partitions(spark, table)
+    keys = [c.split()[0] for c in schema.split(", ")[1:]]
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING text PARTITIONED BY ({', '.join(keys)}) LOCATION '{lake}'")
+    covered = spark.sql(f"SHOW PARTITIONS {table}").select(
+        *[partition_value(k).alias(k) for k in keys]).where(
+        (F.col("report_time").isin([str(d) for d in days]) if days is not None else F.lit(True))
+        & (F.col("source_file").isin(list(source_files)) if source_files is not None else F.lit(True))).collect()
+    for i in range(0, len(covered), 500):
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS " + ", ".join(_spec(r.asDict(), keys) for r in covered[i:i + 500]))
+    for i in range(0, len(written), 500):
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(
+            f"{_spec(r.asDict(), keys)} LOCATION '{unquote(r.file).rsplit('/', 1)[0]}'" for r in written[i:i + 500]))
+
+
+def partition_value(key: str):
+    """The value of one key in a line of ``SHOW PARTITIONS``, where special characters are escaped."""
+    return F.url_decode(F.replace(F.regexp_extract("partition", f"(?:^|/){key}=([^/]*)", 1), F.lit("+"), F.lit("%2B")))
+
+
+def lake_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Archived lines and payload characters of every partition that the lake's table shows."""
+    return folder_counts(spark.table(table)).drop("file").withColumnRenamed("report_time", "report_day")
 
 
 def registered_partitions(spark: SparkSession, table: str) -> DataFrame:
-    spec = F.col("partition")
-    tenant = F.regexp_extract(spec, r"tenant=([^/]*)", 1)
-    name = F.regexp_extract(spec, r"table_name=([^/]*)", 1)
-    day = F.regexp_extract(spec, r"report_time=([^/]*)", 1)
+    """The table's partitions, each with its path by name."""
+    tenant, name, day = (partition_value(k) for k in LAKE_PARTITIONS)
     return (spark.sql(f"SHOW PARTITIONS {table}")
             .select(tenant.alias("tenant"), name.alias("table_name"), day.cast("date").alias("report_day"),
                     F.concat_ws("/", tenant, name, F.concat(F.lit("report_time="), day)).alias("location")))

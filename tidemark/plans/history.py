@@ -14,15 +14,8 @@ def _store_cells(spark, root):
     return load(spark, root, "player_history")
 
 
-def _copy_store(spark: SparkSession, root: str) -> tuple[str, str]:
-    """A writable copy of the store for a job that changes it, plus a staging folder."""
-    base = job_dir(spark, "history")
-    history.write_store(_store_cells(spark, root), f"{base}/store")
-    return f"{base}/store", f"{base}/staging"
-
-
-def _winning(spark: SparkSession, store: str) -> DataFrame:
-    return history.latest_cells(history.read_store(spark, store)).select(*history.KEY, "value")
+def _winning(spark: SparkSession, store: str, base: DataFrame) -> DataFrame:
+    return history.latest_cells(history.read_store(spark, store, base)).select(*history.KEY, "value")
 
 
 def history_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -30,17 +23,17 @@ def history_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_upsert(spark: SparkSession, root: str, start="2026-03-01", end="2026-03-07") -> DataFrame:
-    store, staging = _copy_store(spark, root)
+    store, base = job_dir(spark, "history"), _store_cells(spark, root)
     snap = load(spark, root, "active_player").where(
         F.col("day").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    history.upsert(spark, store, history.history_cells(snap), staging)
-    return _winning(spark, store)
+    history.upsert(spark, store, history.history_cells(snap), base=base)
+    return _winning(spark, store, base)
 
 
 def history_backfill(spark: SparkSession, root: str, start="2026-03-01", end="2026-04-01") -> DataFrame:
-    store, staging = _copy_store(spark, root)
-    history.backfill(spark, store, load(spark, root, "active_player"), start, end, staging)
-    return _winning(spark, store)
+    store, base = job_dir(spark, "history"), _store_cells(spark, root)
+    history.backfill(spark, store, load(spark, root, "active_player"), start, end, base)
+    return _winning(spark, store, base)
 
 
 def history_lookup(spark: SparkSession, root: str, start="2026-02-17", end="2026-03-08",

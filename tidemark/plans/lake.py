@@ -16,53 +16,45 @@ def _lines(spark, root):
     return load(spark, root, "tslog_lines")
 
 
-def build_lake(spark: SparkSession, lines: DataFrame, lake: str, days=None, by_source_file: bool = False,
-               table: str | None = None) -> DataFrame:
-    """Archive the chosen days, register the written folders, and report their counts."""
-    status = archive.archive_days(spark, lines, lake, days, by_source_file)
-    failed = {t: s for t, s in status.items() if s != "ok"}
-    if failed:
-        raise RuntimeError(f"archive failed for tenants {sorted(failed)}")
-    counts = archive.lake_counts(spark, lake, by_source_file)
-    if table and not by_source_file:
-        archive.register_partitions(spark, table, lake, counts)
-    return counts
+def build_lake(spark: SparkSession, lines: DataFrame, by_source_file: bool = False) -> tuple[str, str]:
+    """Archive all lines into a new lake; its folder and the table that shows it."""
+    lake, table = job_dir(spark, "lake"), f"tslog_archive_{uuid.uuid4().hex[:10]}"
+    redo(lines, lake, table, by_source_file=by_source_file)
+    return lake, table
 
 
-def _table_name(prefix: str) -> str:
-    return f"{prefix}_{uuid.uuid4().hex[:10]}"
+def redo(lines: DataFrame, lake: str, table: str, **chosen) -> None:
+    """Archive the chosen days or files of ``lines``; a tenant that fails stops the job."""
+    failed = {t: s for t, s in archive.archive_lines(lines, lake, table, **chosen).items() if s != "ok"}
+    if failed:
+        raise RuntimeError(f"archive failed: {failed}")
 
 
 def daily_archive(spark: SparkSession, root: str, days=None) -> DataFrame:
-    lake = job_dir(spark, "lake") + "/lake"
-    return build_lake(spark, _lines(spark, root), lake, days, table=_table_name("tslog_archive"))
+    lines = _lines(spark, root)
+    if days is not None:
+        lines = lines.where(F.col("report_day").isin([F.lit(str(d)).cast("date") for d in days]))
+    return archive.lake_counts(spark, build_lake(spark, lines)[1])
 
 
 def archive_by_source_file(spark: SparkSession, root: str) -> DataFrame:
     """Archive split per source file, then redo one file alone: its folders are replaced, others untouched."""
     lines = _lines(spark, root)
-    lake = job_dir(spark, "lake_by_file") + "/lake"
-    build_lake(spark, lines, lake, by_source_file=True)
+    lake, table = build_lake(spark, lines, by_source_file=True)
     first = lines.agg(F.min("source_file")).first()[0]
     if first is not None:
-        archive.write_lake(archive.split_tag(lines.where((F.col("source_file") == first)
-                                                         & F.col("value").isNotNull())), lake, True)
-    return archive.lake_counts(spark, lake, by_source_file=True)
+        redo(lines, lake, table, source_files=[first], by_source_file=True)
+    return archive.lake_counts(spark, table)
 
 
 def register_archive_partitions(spark: SparkSession, root: str) -> DataFrame:
-    lake = job_dir(spark, "lake") + "/lake"
-    table = _table_name("tslog_archive")
-    counts = build_lake(spark, _lines(spark, root), lake)
-    archive.register_partitions(spark, table, lake, counts)
-    return archive.register_partitions(spark, table, lake, counts)
+    return archive.registered_partitions(spark, build_lake(spark, _lines(spark, root))[1])
 
 
 def overwrite_day_partition(spark: SparkSession, root: str, day=None) -> DataFrame:
     """Archive every day, then one day again over the same lake; that day is replaced, not doubled."""
     lines = _lines(spark, root)
-    lake = job_dir(spark, "lake") + "/lake"
-    build_lake(spark, lines, lake)
+    lake, table = build_lake(spark, lines)
     day = day or lines.agg(F.max("report_day")).first()[0]
-    archive.archive_days(spark, lines, lake, [day])
-    return archive.lake_counts(spark, lake)
+    redo(lines, lake, table, days=[day])
+    return archive.lake_counts(spark, table)

@@ -14,20 +14,23 @@ from tidemark.session import job_dir
 from tidemark.sources.tables import load
 from tidemark.sources.topics import TOPIC_COLUMNS, file_topics
 from tidemark.streaming import jobs
-from tidemark.streaming.ingest import IngestTargets, run_to_end, start_ingest
+from tidemark.streaming.ingest import IngestTargets, run_to_end, saved_positions, start_ingest
 
 DRAIN = {"availableNow": True}
 TENANTS = ["zqgf", "zqqd", "lmgf", "lmqd"]
 INGEST_COLUMNS = ["tenant", "table_name", "kafka_partition", "kafka_offset", "event_time", "fields"]
+INGEST_SCHEMA = ("tenant string, table_name string, kafka_partition int, kafka_offset bigint, event_time bigint, "
+                 "fields map<string,string>, batch_id bigint")
 
 
-def topic_source(spark: SparkSession, root: str, tenants=None) -> DataFrame:
-    return file_topics(spark, root, tenants=tenants, glob="tslog_lines.parquet")
+def topic_source(spark: SparkSession, root: str, tenants=None, start=None) -> DataFrame:
+    return file_topics(spark, root, tenants=tenants, glob="tslog_lines.parquet", start=start)
 
 
-def topic_stream(spark: SparkSession, root: str, tenants=TENANTS) -> DataFrame:
+def topic_stream(spark: SparkSession, root: str, tenants=TENANTS, start=None) -> DataFrame:
+    """The tenants' topics from the earliest offset, a producer time or saved positions (``start``)."""
     base = job_dir(spark, "topic_stream")
-    run_to_end(jobs.capture_topics(topic_source(spark, root, tenants), f"{base}/out", f"{base}/ckpt", DRAIN))
+    run_to_end(jobs.capture_topics(topic_source(spark, root, tenants, start), f"{base}/out", f"{base}/ckpt", DRAIN))
     return spark.read.parquet(f"{base}/out").select(*TOPIC_COLUMNS)
 
 
@@ -40,7 +43,7 @@ def run_ingest(spark: SparkSession, source: DataFrame, catalog_loader, base: str
 
 
 def read_ingested(spark: SparkSession, targets: IngestTargets) -> DataFrame:
-    return spark.read.parquet(targets.log).select(*INGEST_COLUMNS)
+    return spark.read.schema(INGEST_SCHEMA).parquet(targets.log).select(*INGEST_COLUMNS)
 
 
 def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -50,6 +53,13 @@ def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     return read_ingested(spark, targets)
 
 
+def take_over(spark: SparkSession, root: str, positions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ingest what comes after an earlier consumer's ``positions``: the loaded rows, and the positions reached."""
+    targets = run_ingest(spark, topic_source(spark, root, start=positions), lambda: tenant_catalog(load(spark, root, "schema_columns")),
+                         job_dir(spark, "takeover"))
+    return read_ingested(spark, targets), saved_positions(spark, targets, positions)
+
+
 def ingest_throughput(spark: SparkSession, root: str, interval: float = 5.0) -> DataFrame:
     """Lines per second of each micro-batch of the ingest, and whether it ends within the trigger's ``interval``."""
     targets = run_ingest(spark, topic_source(spark, root), lambda: tenant_catalog(load(spark, root, "schema_columns")),

@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.timefmt import LOCAL_OFFSET_HOURS, local_day_of_ts
 from tidemark.operators.ingest import audit_reason, judge_lines, with_fields
 from tidemark.sinks import event_tables
+from tidemark.sources.topics import POSITIONS_SCHEMA
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +53,10 @@ class IngestTargets:
     def metrics(self) -> str:
         return f"{self.root}/batch_counts"
 
+    @property
+    def positions(self) -> str:
+        return f"{self.root}/positions"
+
     @property
     def timings(self) -> str:
         return f"{self.root}/batch_timings"
@@ -113,6 +118,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, catalogs
         event_tables.write_audit(audit, targets.audit, "batch_id")
         counts = loaded.groupBy("tenant", "batch_id").agg(F.count("*").alias("accepted"))
         event_tables.write_metrics(counts, targets.metrics, "batch_id")
+        reached = judged.groupBy("tenant", "kafka_partition", "batch_id").agg(F.max("kafka_offset").alias("kafka_offset"))
+        event_tables.write_metrics(reached, targets.positions, "batch_id")
         if refresh_by_day:
             known_later = (judged.where(F.col("reason") == "unknown_table")
                            .select("tenant", "kafka_partition", "kafka_offset"))
@@ -137,6 +144,13 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, catalogs
         judged.unpersist()
 
 
+def saved_positions(spark: SparkSession, targets: IngestTargets, earlier: DataFrame | None = None) -> DataFrame:
+    """The last offset read of every tenant and partition, by this ingest or the consumer ``earlier``."""
+    own = spark.read.schema(f"{POSITIONS_SCHEMA}, batch_id bigint").parquet(targets.positions).drop("batch_id")
+    return (own if earlier is None else own.unionByName(earlier)) \
+        .groupBy("tenant", "kafka_partition").agg(F.max("kafka_offset").alias("kafka_offset"))
+
+
 def start_ingest(spark: SparkSession, source: DataFrame, catalog_loader: Callable[[], DataFrame],
                  targets: IngestTargets, checkpoint: str, trigger: dict | None = None,
                  refresh_by_day: bool = False, jdbc: dict | None = None, timed: bool = False) -> StreamingQuery:
