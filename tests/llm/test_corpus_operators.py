@@ -255,6 +255,36 @@ def test_boilerplate_of_several_lines_goes_whole(spark, shared, own):
         assert {r["doc_id"]: r["text"] for r in found} == {i: "\n".join(t) for i, t in enumerate(texts)}
 
 
+def without_lines(spark, texts: list[list[str]]) -> list[list[str]]:
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(docs).collect()}
+    return [found[i].split("\n") for i in range(len(texts))]
+
+
+def test_several_families_of_lines_share_a_leaf(spark):
+    rng = random.Random(11)
+    line, name = lambda: " ".join(words(rng, 12)), lambda: "".join(words(rng, 3))
+    families = ["Posted by user {} on our site today at noon", "Posted by user {} from the old archive of letters", "Posted by user {} in reply to {} some weeks ago"]
+    texts = [[line(), family.format(name(), name()), line()] for family in families for _ in range(20)]
+    texts += [[line(), "Posted by user nobody and by nobody else so far", line()]] * 3
+    assert without_lines(spark, texts) == [t[::2] if i < 60 else t for i, t in enumerate(texts)]
+
+
+def test_pages_that_are_mostly_menu_lose_it(spark):
+    rng = random.Random(12)
+    menu = [" ".join(words(rng, 6)) for _ in range(100)]
+    texts = [[*menu, *(" ".join(words(rng, 6)) for _ in range(4))] for _ in range(10)]
+    assert without_lines(spark, texts) == [t[100:] for t in texts]
+
+
+def test_texts_of_very_many_lines(spark):
+    rng = random.Random(13)
+    notes = [f"A note that stands in many {w} texts" for w in ("long", "short", "old")]
+    texts = [[f"line {''.join(words(rng, 3))} of text {''.join(words(rng, 3))}" for _ in range(50_000 if i < 3 else 20)] for i in range(12)]
+    mixed = [[x for k, line in enumerate(t) for x in ([notes[k % 3]] if k % 5 == 0 else []) + [line]] for t in texts]
+    assert without_lines(spark, mixed) == texts
+
+
 RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/es/ok", "allow"), ("a.example.org", "/es/ok/no", "block"),
          ("com", "/fr/", "allow"), ("com", "/", "block"), ("example.com", "/fr", "block")]
 

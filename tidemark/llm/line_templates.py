@@ -2,28 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tidemark.llm.common import materialise, row_key
 
 
-def masked_lines(text: Column) -> Column:
-    """A text's lines with runs of digits made equal and white space made single."""
-    plain = F.regexp_replace(F.regexp_replace(text, r"[0-9]+", "0"), r"[ \t\r\f]+", " ")
-    return F.transform(F.split(plain, "\n"), lambda x: F.trim(x))
+def lines_of(docs: DataFrame, text_column: str, depth: int, *keep: str) -> DataFrame:
+    """Every line with a word: ``content`` of its text, ``total`` length, ``pos``, ``text``, ``words`` and its ``leaf`` in the tree.
 
-
-def leaf_of(line: Column, depth: int) -> Column:
-    """A line's leaf in the tree: the number of its words, then its first ``depth`` words."""
-    return F.xxhash64(F.size(F.split(line, " ")), F.substring_index(line, " ", depth))
-
-
-def halves_of(line: Column) -> Column:
-    """Hashes of a line's beginning and end, one of which outlives a changed word; short lines count whole."""
-    n = F.size(F.split(line, " "))
-    width = F.when(n < 10, n).otherwise(F.least(F.lit(8), F.floor(n / 2).cast("int")))
-    part = lambda count: F.xxhash64(F.call_function("substring_index", line, F.lit(" "), count))
-    return F.array(part(width), part(-width))
+    Runs of digits count as one, and so does white space.  A leaf is the number of a line's words and
+    its first ``depth`` words.
+    """
+    plain = F.regexp_replace(F.regexp_replace(text_column, r"[0-9]+", "0"), r"[ \t\r\f]+", " ")
+    lines = docs.withColumn("plain", plain).select(*keep, F.xxhash64("plain").alias("content"), F.length("plain").alias("total"), F.posexplode(F.split("plain", "\n")).alias("pos", "line"))
+    text = F.trim("line")
+    lines = lines.select(*keep, "content", "total", "pos", text.alias("text")).where("text != ''")
+    lines = lines.withColumn("words", F.length("text") - F.length(F.replace("text", F.lit(" "))) + 1)
+    return lines.withColumn("leaf", F.xxhash64("words", F.substring_index("text", " ", depth)))
 
 
 def widespread(rows: DataFrame, key: str, by: str, least: int) -> DataFrame:
@@ -31,15 +26,33 @@ def widespread(rows: DataFrame, key: str, by: str, least: int) -> DataFrame:
     return rows.groupBy(key, by).agg(F.lit(1).alias("one")).groupBy(key).count().where(F.col("count") >= least).select(key)
 
 
+def templates(docs: DataFrame, leaves: DataFrame, text_column: str, depth: int, min_docs: int, similarity: float) -> DataFrame:
+    """``line, template`` of the lines in ``leaves``.
+
+    In a leaf a word is fixed where ``min_docs`` texts have it in the same place; the others are
+    variable.  Lines that agree in their fixed words share a template, if those are ``similarity``
+    of all; other lines are their own template.  So a leaf has as many templates as it needs.
+    """
+    seen = lines_of(docs, text_column, depth).join(leaves, "leaf").groupBy("leaf", "text", "content").agg(F.lit(1).alias("one")) \
+        .groupBy("leaf", "text").count()
+    words = materialise(seen, "leaf-lines").select("leaf", "count", F.xxhash64("text").alias("line"), F.posexplode(F.split("text", " ")).alias("at", "word"))
+    fixed = words.groupBy("leaf", "at", "word").agg(F.sum("count").alias("texts"))
+    marks = words.join(fixed.where(F.col("texts") >= min_docs), ["leaf", "at", "word"], "left") \
+        .select("leaf", "line", F.when(F.col("texts").isNotNull(), F.xxhash64("at", "word")).alias("mark"))
+    whole = marks.groupBy("leaf", "line").agg(F.bit_xor("mark").alias("marks"), F.count("mark").alias("fixed"), F.count("*").alias("words"))
+    return whole.select("line", F.when(F.col("fixed") >= similarity * F.col("words"), F.xxhash64("leaf", "marks", "fixed"))
+                        .otherwise(F.col("line")).alias("template"))
+
+
 def witnesses(lines: DataFrame, member: DataFrame, min_docs: int, own_text: float) -> DataFrame:
     """``content, signature`` of the texts that say something of their own, equal signatures for copies.
 
     A line is a text's own if neither its template nor its beginning or end stands in
     ``min_docs`` different texts.  The lowest hash among them is the signature, so shared lines
     never stand for the rest of a text.  Texts with less than ``own_text`` of their characters in
-    such lines are slightly changed copies, or nothing but boilerplate, and bear no witness.
+    such lines are slightly changed copies, and bear no witness.
     """
-    halves = lines.select("content", "line", F.explode("halves").alias("part"))
+    halves = lines.select("content", "line", F.explode(F.array("start", "end")).alias("part"))
     shared = halves.join(widespread(halves, "part", "content", min_docs), "part").select("line")
     known = lines.select("content", "line").join(member, "line")
     shared = shared.unionByName(member.join(widespread(known, "template", "content", min_docs), "template").select("line")).distinct()
@@ -49,12 +62,11 @@ def witnesses(lines: DataFrame, member: DataFrame, min_docs: int, own_text: floa
 
 
 def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_docs: int = 8,
-                         depth: int = 3, similarity: float = 0.75, own_text: float = 0.1) -> DataFrame:
+                         depth: int = 3, similarity: float = 0.75, own_text: float = 0.02) -> DataFrame:
     """``docs`` without the lines whose template recurs across documents, and ``n_dropped`` lines of each.
 
-    Lines with as many words and the same first ``depth`` words share a leaf.  In a leaf the
-    most frequent line is the template; lines that agree with it in ``similarity`` of their
-    words belong to it, and what differs counts as variable.  Other lines are their own
+    Lines with as many words and the same first ``depth`` words share a leaf of the tree, where
+    variable words are told from fixed ones and lines that differ in the former only share a
     template.  A template recurs if it stands in ``min_docs`` documents that are no copies of
     each other and have ``own_text`` of their characters to themselves.  However many copies a
     document has, they count once, so they keep their lines and save no others.
@@ -63,36 +75,30 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
     ones too; repeated rows are treated alike.  An input column ``n_dropped`` is replaced.
     """
     docs = docs.drop("n_dropped")
-    key, text = row_key(id_column, text_column), F.col(text_column)
-    hashes = F.transform(F.array_remove(F.array_distinct(masked_lines(text)), ""), lambda x: F.struct(
-        F.xxhash64(x).alias("line"), leaf_of(x, depth).alias("leaf"), halves_of(x).alias("halves"), F.length(x).alias("size")))
-    lines = docs.select(key.alias("doc"), hashes.alias("lines")).select(
-        "doc", F.xxhash64(F.array_sort("lines.line")).alias("content"),
-        F.aggregate("lines.size", F.lit(0).cast("long"), lambda n, x: n + x).alias("total"), F.explode("lines").alias("at")) \
-        .select("doc", "content", "total", "at.*")
-    lines = materialise(lines, "line-hashes")
-    once = materialise(lines.drop("doc").dropDuplicates(["content", "line"]), "distinct-texts")
+    texts = docs.select(row_key(id_column, text_column).alias("doc"), F.col(text_column).alias("text"))
+    width = F.when(F.col("words") < 10, F.col("words")).otherwise(F.least(F.lit(8), F.floor(F.col("words") / 2).cast("int")))
+    half = lambda count: F.xxhash64(F.call_function("substring_index", F.col("text"), F.lit(" "), count))
+    lines = materialise(lines_of(texts, "text", depth, "doc").withColumn("width", width).select(
+        "doc", "content", "total", "pos", F.xxhash64("text").alias("line"), "leaf", half(F.col("width")).alias("start"),
+        half(-F.col("width")).alias("end"), F.length("text").alias("size")), "line-hashes")
+    once = materialise(lines.drop("doc", "pos").dropDuplicates(["content", "line"]), "distinct-texts")
 
     leaves = materialise(widespread(once, "leaf", "content", min_docs), "leaves")
-    seen = docs.select(F.explode(F.array_distinct(masked_lines(text))).alias("text")).where("text != ''") \
-        .withColumn("leaf", leaf_of(F.col("text"), depth)).join(leaves, "leaf").groupBy("leaf", "text").count()
-    seen = materialise(seen, "leaf-lines")
-    usual = seen.groupBy("leaf").agg(F.max(F.struct("count", "text"))["text"].alias("usual"))
-    words = F.split("text", " ")
-    same = F.aggregate(F.zip_with(words, F.split("usual", " "), lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
-    member = seen.join(usual, "leaf").select(
-        F.xxhash64("text").alias("line"), F.when(same >= similarity * F.size(words), F.col("leaf")).otherwise(F.xxhash64("text")).alias("template"))
-    member = materialise(member, "templates")
-    known = once.select("content", "line").join(member, "line").join(witnesses(once, member, min_docs, own_text), "content")
-    recurring = widespread(known, "template", "signature", min_docs)
-    drop = lines.join(member.join(recurring, "template").select("line"), "line").groupBy("doc").agg(F.collect_set("line").alias("drop"))
-
-    raw = F.split(text, "\n")
-    kept = F.filter(F.arrays_zip(raw.alias("raw"), masked_lines(text).alias("masked")),
-                    lambda x: ~F.array_contains(F.col("drop"), F.xxhash64(x["masked"])))
-    found = docs.select(F.struct(*docs.columns).alias("row"), text.alias(text_column), key.alias("doc")) \
-        .join(drop, "doc", "left").withColumn("kept", F.when(F.col("drop").isNotNull(), kept))
-    new_text = F.when(F.col("drop").isNull(), text).otherwise(F.array_join("kept.raw", "\n"))
-    count = F.when(F.col("drop").isNull(), 0).otherwise(F.size(raw) - F.size("kept")).cast("int")
+    member = materialise(templates(texts, leaves, "text", depth, min_docs, similarity), "templates")
+    known = once.select("content", "line").join(member, "line")
+    often = materialise(widespread(known, "template", "content", min_docs), "frequent-templates")
+    known = materialise(known.join(often, "template"), "template-texts")
+    concerned = once.join(known.select("content").distinct(), "content", "left_semi")
+    recurring = widespread(known.join(witnesses(concerned, member, min_docs, own_text), "content"), "template", "signature", min_docs)
+    drop = lines.join(member.join(recurring, "template").select("line"), "line").groupBy("doc") \
+        .agg(F.sort_array(F.collect_set("pos")).alias("drop"))
+
+    found = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_column).alias("text"), row_key(id_column, text_column).alias("doc")) \
+        .join(drop, "doc", "left").withColumn("lines", F.when(F.col("drop").isNotNull(), F.split("text", "\n")))
+    ends = F.concat("drop", F.array(F.size("lines")))
+    runs = F.zip_with(F.concat(F.array(F.lit(-1)), "drop"), ends, lambda before, end: F.slice("lines", before + 2, end - before - 1))
+    found = found.withColumn("kept", F.when(F.col("drop").isNotNull(), F.flatten(runs)))
+    new_text = F.when(F.col("drop").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n"))
+    count = F.when(F.col("drop").isNull(), 0).otherwise(F.size("drop"))
     return found.select(*[new_text.alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns],
-                        count.alias("n_dropped"))
+                        count.cast("int").alias("n_dropped"))
