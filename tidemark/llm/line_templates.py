@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tidemark.llm.common import materialise, row_key
 
@@ -13,8 +15,12 @@ def lines_of(docs: DataFrame, text_column: str, depth: int, *keep: str) -> DataF
     Runs of digits count as one, and so does white space.  A leaf is the number of a line's words and
     its first ``depth`` words.
     """
-    plain = F.regexp_replace(F.regexp_replace(text_column, r"[0-9]+", "0"), r"[ \t\r\f]+", " ")
-    lines = docs.withColumn("plain", plain).select(*keep, F.xxhash64("plain").alias("content"), F.length("plain").alias("total"), F.posexplode(F.split("plain", "\n")).alias("pos", "line"))
+    text = F.regexp_replace(text_column, "[0-9]+", "0")
+    odd = reduce(Column.__or__, [F.contains("digitless", F.lit(blank)) for blank in ("  ", "\t", "\r", "\f")])
+    plain = F.when(odd, F.regexp_replace("digitless", r"[ \t\r\f]+", " ")).otherwise(F.col("digitless"))
+    whole = docs.select(*keep, text.alias("digitless")).select(*keep, plain.alias("plain")).select(
+        *keep, F.xxhash64("plain").alias("content"), F.length("plain").alias("total"), F.split("plain", "\n").alias("lines"))
+    lines = whole.select(*keep, "content", "total", F.posexplode_outer("lines").alias("pos", "line"))  # without _outer Spark works out the lines again to see if there are any
     text = F.trim("line")
     lines = lines.select(*keep, "content", "total", "pos", text.alias("text")).where("text != ''")
     lines = lines.withColumn("words", F.length("text") - F.length(F.replace("text", F.lit(" "))) + 1)
