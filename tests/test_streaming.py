@@ -8,6 +8,7 @@ import json
 import os
 import shutil
 import tempfile
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -165,3 +166,19 @@ def topics_from(spark, scratch, start):
     out = tempfile.mkdtemp(dir=scratch)
     run_to_end(jobs.capture_topics(file_topics(spark, f"{scratch}/topic", start=start), f"{out}/rows", f"{out}/ckpt", {"availableNow": True}))
     return {(r.kafka_partition, r.kafka_offset) for r in spark.read.parquet(f"{out}/rows").collect()}
+
+
+def test_keys_of_past_days_leave_the_state(spark, scratch):
+    at = dt.datetime(2026, 3, 1)
+    line = "|".join(["/", "p", "t", "u", "s", "c", "l", "0", "1", "", "r", "", "ua", "001", "s1_0_1772300000000", "10.0.0.1"])
+    spark.createDataFrame([(0, 1, at, line), (0, 2, at, line)], WEB_HITS_SCHEMA).write.parquet(f"{scratch}/hits")
+    source = file_topics(spark, f"{scratch}/hits", schema=WEB_HITS_SCHEMA)
+    query = jobs.first_seen_stream(source, f"{scratch}/flags", f"{scratch}/ckpt", {"processingTime": "0 seconds"}, keep_days=1e-6)
+    try:
+        deadline, kept = time.monotonic() + 90, []
+        while time.monotonic() < deadline and kept[-1:] != [2]:
+            kept += [p.stateOperators[0].numRowsTotal for p in query.recentProgress[-1:] if p.stateOperators]
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    assert kept[-1] == 2  # the address and the visitor

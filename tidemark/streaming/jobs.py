@@ -7,9 +7,14 @@ a replayed batch replaces what it wrote.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.functions.timefmt import local_day
 from tidemark.operators.archive import LAKE_PARTITIONS, split_tag
@@ -80,28 +85,53 @@ def offset_ranges_stream(source: DataFrame, path: str, checkpoint: str, trigger=
             .trigger(**_trigger(trigger)).start())
 
 
-def first_seen_stream(source: DataFrame, path: str, checkpoint: str, trigger=None) -> StreamingQuery:
+ARRIVAL = ["kafka_ts", *HIT_ID]
+HIT = ["uvid", "ssid", "sstime", "cip", "hit_day"]
+KEY = ["flag", "day", "text"]
+
+
+def earliest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The first arrival of every key in each batch of rows, so that a busy key sends few rows on."""
+    for batch in batches:
+        yield batch.sort_values(ARRIVAL).drop_duplicates(KEY)
+
+
+def first_seen_stream(source: DataFrame, path: str, checkpoint: str, trigger=None, keep_days: float | None = None) -> StreamingQuery:
     """Flag each hit that is the first arrival of its visitor/session (per day), address or visitor (ever).
 
-    Spark's state store keeps, for every key, the hit that arrived first: by micro-batch, then
-    ``kafka_ts``, partition and offset.  A hit's own id is such a key too, so redelivered hits
-    count once.  A batch reads and updates only the keys that it touches, and a replayed one
-    overwrites its own ``batch_id`` partition below ``path``.  The state holds every key ever
-    seen; a long-lived stream should keep it in the RocksDB state store.
+    Spark's state store knows which keys were seen.  Hits of one micro-batch count in order of
+    ``kafka_ts``, partition and offset; a key seen in an earlier batch is never new, whatever the
+    clock says.  A hit's own id is such a key too, so redelivered hits count once.  A replayed batch overwrites its own ``batch_id`` partition below ``path``.
+
+    With ``keep_days``, hit ids and the keys of a day leave the state when so many days passed
+    without them; addresses and visitors stay for ever.  Spark then goes on running batches to see
+    what expired, so this is for streams that are never meant to end, not for ``availableNow``.
     """
     own = F.struct(F.lit("hit").alias("flag"), F.lit(None).cast("date").alias("day"), F.concat_ws(":", *HIT_ID).alias("text"))
-    arrivals = session_hits(source, "kafka_ts").select(
-        F.struct(F.current_timestamp().alias("batch_time"), "kafka_ts", *HIT_ID).alias("arrival"),
-        F.struct("uvid", "ssid", "sstime", "cip", "day").alias("hit"), F.explode(F.concat(flag_keys(), F.array(own))).alias("key"))
-    seen = arrivals.groupBy("key").agg(F.min("arrival").alias("first"), F.max("arrival.batch_time").alias("latest"),
-                                       F.max(F.when(F.col("key.flag") == "hit", F.col("hit"))).alias("hit"))
+    arrivals = session_hits(source, "kafka_ts").select(*ARRIVAL, "uvid", "ssid", "sstime", "cip", F.col("day").alias("hit_day"),
+                           F.explode(F.concat(flag_keys(), F.array(own))).alias("key")).select(*ARRIVAL, *HIT, "key.*")
+    rows = T.StructType([arrivals.schema[c] for c in [*KEY, *ARRIVAL, *HIT]])
+    for_ever, timeout = {"newip", "newcust"}, GroupStateTimeout.NoTimeout if keep_days is None else GroupStateTimeout.ProcessingTimeTimeout
+
+    def judge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        first = pd.concat(batches).sort_values(ARRIVAL).head(1)
+        if not state.exists:
+            state.update((True,))
+            yield first[rows.names]
+        if keep_days is not None and key[0] not in for_ever:
+            state.setTimeoutDuration(int(keep_days * 86_400_000))
+
+    new = (arrivals.select(*rows.names).mapInPandas(earliest, rows).groupBy(*KEY)
+           .applyInPandasWithState(judge, rows, "seen boolean", "update", timeout))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        flagged = (batch.where(F.col("first.batch_time") == F.col("latest"))
-                   .groupBy(*[F.col(f"first.{c}").alias(c) for c in HIT_ID])
-                   .agg(F.max("hit").alias("hit"), *[F.max((F.col("key.flag") == f).cast("int")).alias(f) for f in FLAGS]))
-        _overwrite(flagged.select(*HIT_ID, "hit.*", F.lit(1).alias("pv"), *FLAGS,
-                                  F.lit(batch_id).cast("bigint").alias("batch_id")), path, ["batch_id"])
+        hit = F.max(F.when(F.col("flag") == "hit", F.struct(*HIT))).alias("hit")
+        flagged = batch.groupBy(*HIT_ID).agg(hit, *[F.max((F.col("flag") == f).cast("int")).alias(f) for f in FLAGS])
+        _overwrite(flagged.select(*HIT_ID, "hit.*", F.lit(1).alias("pv"), *FLAGS, F.lit(batch_id).cast("bigint").alias("batch_id"))
+                   .withColumnRenamed("hit_day", "day"), path, ["batch_id"])
 
-    return (seen.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint)
-            .trigger(**_trigger(trigger)).start())
+    return (new.writeStream.outputMode("update").foreachBatch(each)
+            .option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start())
