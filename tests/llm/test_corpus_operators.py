@@ -61,9 +61,25 @@ def test_shards_stay_even_when_most_rows_are_copies(spark):
     assert len({(r["shard"], r["slot"]) for r in small}) == 3_000
 
 
+def test_ids_of_odd_texts_equal_the_tokenizers():
+    folder = os.environ["TOKENIZER_DIR"]
+    reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for text in ("a <|endoftext|> b<|endoftext|>", "x" + " " * 1_000_000 + "\n\n y", "<|endoftext", "\t" * 60_000, "é\u00a0" * 9, "ab" * 30_000):
+        assert packing.encode(text, os.path.join(folder, "byte_bpe_50k.tiktoken")) == reference.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("counts, least", [({1044: 6, 552: 6, 532: 6, 471: 12}, 9), ({1025: 5}, 5), ({1000: 7, 2048: 2, 1: 3}, 6), ({683: 30}, 15)])
+def test_plans_use_few_sequences(counts, least):
+    plan = packing.plan_sequences(counts, 2048)
+    assert sum(times for _, times in plan) == least and all(sum(k * n for k, n in c.items()) <= 2048 for c, _ in plan)
+    held = Counter()
+    for config, times in plan:
+        held.update({length: n * times for length, n in config.items()})
+    assert held == counts
+
+
 def test_packing_round_trip(docs):
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     capacity = 128
     pieces = common.materialise(packing.tokenise(docs, capacity=capacity), "test-pieces")
     rows = packing.pack(pieces, ["doc_id", "piece", "ids"], capacity, group_rows=5).collect()

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import Counter
 from functools import cache
 
@@ -17,11 +18,15 @@ import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, Window, functions as F
+from tokenizers import Tokenizer
 
 from tidemark.llm.common import materialise
 
 #: How the byte-level vocabulary splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = {"<|endoftext|>": 50256}
+#: Runs of white space that tiktoken's pattern matcher has no room for; tokenizers splits them alike.
+LONG_BLANKS = re.compile(r"\s{50000}")
 CUTS = "array<struct<piece:int,start:long,length:long,ids:binary>>"
 
 
@@ -29,7 +34,19 @@ CUTS = "array<struct<piece:int,start:long,length:long,ids:binary>>"
 def encoder(ranks_file: str) -> tiktoken.Encoding:
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
+
+
+@cache
+def patient_encoder(vocabulary_file: str) -> Tokenizer:
+    return Tokenizer.from_file(vocabulary_file)
+
+
+def encode(text: str, ranks_file: str) -> list[int]:
+    """The ids of a text; special tokens written out in it have ids of their own."""
+    if len(text) > 50_000 and LONG_BLANKS.search(text):
+        return patient_encoder(ranks_file.removesuffix(".tiktoken") + ".json").encode(text, add_special_tokens=False).ids
+    return encoder(ranks_file).encode(text, allowed_special="all")
 
 
 def tokenise(docs: DataFrame, ranks_file: str | None = None, capacity: int = 2048, end_id: int = 0,
@@ -39,17 +56,17 @@ def tokenise(docs: DataFrame, ranks_file: str | None = None, capacity: int = 204
     A document's ids end with ``end_id``, so a null or empty text is one piece of one id.
     Only documents of more than ``capacity`` ids are cut; the first piece takes what is left
     over and all others are full.  ``ranks_file`` is a byte-level BPE vocabulary; by default
-    ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.  The text itself is
-    dropped; input columns with the names of the new ones are replaced.
+    ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.  Texts with very long white
+    space are read by the ``.json`` file of that name beside it.  The text itself is dropped; input columns with the names of the new ones are replaced.
     """
     docs = docs.drop("piece", "start", "length", "ids")
 
     @F.pandas_udf(CUTS)
     def cut(texts: pd.Series) -> pd.Series:
-        encode = encoder(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).encode_ordinary
+        ranks = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
         out = []
         for text in texts:
-            ids = np.array([*encode(text or ""), end_id], "<u4")
+            ids = np.array([*encode(text or "", ranks), end_id], "<u4")
             first = len(ids) % capacity or capacity
             at = [0, *range(first, len(ids) + 1, capacity)]
             out.append([{"piece": k, "start": a, "length": b - a, "ids": ids[a:b].tobytes()}
@@ -77,21 +94,24 @@ def knapsack(values: np.ndarray, capacity: int) -> np.ndarray:
     return take
 
 
-def fill(take: np.ndarray, first: int, size: int) -> Counter | None:
-    """The configuration that starts with ``first`` and fills the rest exactly, if there is one."""
-    out = Counter([first])
-    while size and take[size]:
+def fill(take: np.ndarray, reach: np.ndarray, first: int, room: int, slack: int) -> Counter | None:
+    """The dearest configuration that starts with ``first`` and leaves as little of ``room`` as can be, if that is at most ``slack``."""
+    out, size = Counter([first]), reach[room]  # the largest size up to ``room`` that can be filled
+    if room - size > slack:
+        return None
+    while size:
         out[int(take[size])] += 1
         size -= int(take[size])
-    return None if size else out
+    return out
 
 
 def plan_sequences(counts: dict[int, int], capacity: int, rate: float = 1.0, share: float = 0.5) -> list[tuple[Counter, int]]:
     """Configurations with how many sequences use each; together they hold every item once.
 
     Each round prices the lengths, solves the knapsack and takes, for each length, its dearest
-    full configuration for up to ``share`` of what is left, in whole sequences.  What full
-    configurations no longer cover is filled largest first.
+    configuration for up to ``share`` of what is left, in whole sequences.  At first only full
+    configurations count; when there are none left, the room that they may leave doubles.  The few
+    items for which no priced configuration is at hand are filled in largest first.
     """
     left = np.zeros(capacity + 1, np.int64)
     for length, n in counts.items():
@@ -105,18 +125,19 @@ def plan_sequences(counts: dict[int, int], capacity: int, rate: float = 1.0, sha
 
     if left[capacity]:
         use(Counter([capacity]), int(left[capacity]))
-    size = np.arange(capacity + 1) / capacity
-    while True:
+    size, slack = np.arange(capacity + 1) / capacity, 0
+    while slack <= capacity:
         price = np.where(left > 0, size**1.25 * np.exp(rate * left / demand), 0)
         take, found = knapsack(price, capacity), False
+        reach = np.maximum.accumulate(np.where(take > 0, np.arange(capacity + 1), 0))
         for length in np.flatnonzero(left)[::-1]:
-            config = fill(take, int(length), capacity - int(length)) if left[length] else None
+            config = fill(take, reach, int(length), capacity - int(length), slack) if left[length] else None
             times = min(left[k] // n for k, n in config.items()) if config else 0
             if times:
                 use(config, max(1, int(times * share)))
                 found = True
         if not found:
-            break
+            slack = 2 * slack or 1
     while left.any():
         config, room = Counter(), capacity
         while len(fit := np.flatnonzero(left[:room + 1] > [config[k] for k in range(room + 1)])):
