@@ -20,7 +20,7 @@ BREAKS = ",;:!?\n\v\f\r"  # end a piece, as a full stop does
 PLAIN = bytes.maketrans((ascii_uppercase + BREAKS).encode(), (ascii_lowercase + "." * len(BREAKS)).encode())
 BREAK, RARE, UNRANKED = -3, -2, -1  # what stands in place of a rank
 TILES, FILTER, FACTOR = 256, 2**26, 999_983
-BUFFER = 2**22
+BUFFER = 2**21
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -64,6 +64,10 @@ def count_tiles(keys: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*found, rest[0]]), np.concatenate([*counts, rest[1]])
 
 
+def passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return (bits[hashes >> 5] >> (hashes & 31).astype(np.uint32) & 1).astype(bool)
+
+
 @dataclass
 class Ranking:
     """Frequent phrases by length: the most frequent ones have ranks, a bit filter knows the others."""
@@ -76,7 +80,7 @@ class Ranking:
 
     def add(self, frequent: DataFrame, ranked: int) -> None:
         """Rank the frequent phrases of the next length."""
-        top, bits = rank(frequent, ranked)
+        top, bits = rank(frequent, ranked, *(["key"] if self.words else ["lang", "phrase"]))
         self.filters.append(bits)
         if self.words:
             self.keys.append(top["key"].to_numpy(np.int64))
@@ -92,7 +96,7 @@ class Ranking:
         ranks = np.fromiter(map(known.get, words, repeat(RARE)), np.int64, len(words))
         hashes = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % FILTER if any(map(len, self.filters)) else None
         if len(self.filters[0]):
-            ranks[(ranks == RARE) & self.filters[0][hashes]] = UNRANKED
+            ranks[(ranks == RARE) & passes(self.filters[0], hashes)] = UNRANKED
         units, total = ranks, hashes
         for keys, order, bits in zip(self.keys, self.orders, self.filters[1:]):
             last = ranks[len(ranks) - len(units) + 1:]
@@ -105,7 +109,7 @@ class Ranking:
             if total is not None:
                 total = (total[:-1] * FACTOR + hashes[len(hashes) - len(total) + 1:]) % FILTER
                 if len(bits):
-                    next_units[both & (next_units == RARE) & bits[total]] = UNRANKED
+                    next_units[both & (next_units == RARE) & passes(bits, total)] = UNRANKED
             units = next_units
         return ranks, units
 
@@ -121,21 +125,21 @@ def phrase_hash(phrase: Column) -> Column:
     return F.aggregate(F.split(phrase, " "), F.lit(0).cast("long"), step)
 
 
-def rank(frequent: DataFrame, ranked: int) -> tuple[pd.DataFrame, np.ndarray]:
-    """At most ``ranked`` of the most frequent phrases that have a key, in order, and a filter that the others pass."""
+def rank(frequent: DataFrame, ranked: int, *columns: str) -> tuple[pd.DataFrame, np.ndarray]:
+    """``columns`` of at most ``ranked`` of the most frequent phrases that have a key, in order, and a filter that the others pass."""
     steps = frequent.where("key >= 0").groupBy(F.floor(F.log2("n") * 16).alias("step")) \
-        .agg(F.count("*").alias("size"), F.min("n").alias("least")).orderBy(F.desc("step")).toPandas()
+        .agg(F.count("*").alias("size"), F.min("n").alias("least")).orderBy(F.desc("step")).toArrow().to_pandas()
     fit = steps[steps["size"].cumsum() <= ranked]
     chosen = (F.col("key") >= 0) & (F.col("n") >= (int(fit["least"].min()) if len(fit) else 2**62))
-    top = frequent.where(chosen).toPandas().sort_values(["n", "lang", "phrase"], ascending=[False, True, True])
+    top = frequent.where(chosen).select("n", *columns).toArrow().to_pandas().sort_values(["n", *columns], ascending=[False, *[True] * len(columns)])
     h = phrase_hash(F.col("phrase"))
     rows = frequent.where(~chosen).select(h.alias("h")).selectExpr("h div 32 as word", "shiftleft(1L, cast(h % 32 as int)) as bit")
-    rows = rows.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    rows = rows.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow().to_pandas()
     if not len(rows):
-        return top, np.zeros(0, bool)
-    words = np.zeros(FILTER // 32, "<u4")
-    words[rows["word"]] = rows["bits"]
-    return top, np.unpackbits(words.view(np.uint8), bitorder="little").astype(bool)
+        return top, np.zeros(0, np.uint32)
+    bits = np.zeros(FILTER // 32, np.uint32)
+    bits[rows["word"]] = rows["bits"]
+    return top, bits
 
 
 def count_phrases(docs: DataFrame, ranking: Ranking, length: int, ranked: int, min_count: int) -> DataFrame:
@@ -178,7 +182,9 @@ def count_phrases(docs: DataFrame, ranking: Ranking, length: int, ranked: int, m
 
     counts = docs.mapInPandas(count, "key long, lang string, phrase string, n long")
     frequent = counts.groupBy("key", "lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    return materialise(frequent.mapInPandas(name, "lang string, phrase string, n long, key long"), f"phrases-of-{length}")
+    named = materialise(frequent.mapInPandas(name, "lang string, phrase string, n long, key long"), f"phrases-of-{length}")
+    shared.unpersist()
+    return named
 
 
 def mine_collocations(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", min_count: int = 10,
@@ -227,7 +233,9 @@ def best_phrases(phrases: DataFrame, counted: DataFrame, totals: DataFrame, cove
         .groupBy("lang", "phrase").agg(F.max("n").alias("longer"))
     kept = weakest.join(inner, ["lang", "phrase"], "left") \
         .where(F.coalesce(F.col("longer") * 100 < F.col("a") * round(100 * covered), F.lit(True)))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    part = F.pmod(F.xxhash64("phrase"), F.lit(32))  # first the best of each part, so that no task ranks all of a language
+    best = kept.withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))).where(F.col("rank") <= top) \
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
     return best.join(totals, "lang").select(
         "lang", "rank", "phrase", *[F.col(c).cast("long").alias(c) for c in ("a", "l", "r")], F.col("words").alias("n"), "score")
