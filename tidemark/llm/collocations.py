@@ -74,6 +74,7 @@ class Ranking:
 
     words: dict[str, dict[bytes, int]] = field(default_factory=dict)
     names: list[tuple[str, str]] = field(default_factory=list)
+    hashes: np.ndarray | None = None
     keys: list[np.ndarray] = field(default_factory=list)
     orders: list[np.ndarray] = field(default_factory=list)
     filters: list[np.ndarray] = field(default_factory=list)
@@ -87,6 +88,7 @@ class Ranking:
             self.orders.append(np.argsort(self.keys[-1]))
             return
         self.names = list(zip(top["lang"], top["phrase"]))
+        self.hashes = np.array([zlib.crc32(word.encode()) % FILTER for _, word in self.names] + [0] * -BREAK, np.int64)  # ranks below 0 take the last
         for number, (lang, word) in enumerate(self.names):
             self.words.setdefault(lang, {b".": BREAK})[word.encode()] = number
 
@@ -94,7 +96,11 @@ class Ranking:
         """Ranks of the words, and of the longest phrases known so far that start at each of them."""
         known = self.words.get(lang, {})
         ranks = np.fromiter(map(known.get, words, repeat(RARE)), np.int64, len(words))
-        hashes = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % FILTER if any(map(len, self.filters)) else None
+        hashes = None
+        if any(map(len, self.filters)):
+            hashes = self.hashes[ranks]
+            other = np.flatnonzero(ranks == RARE)
+            hashes[other] = [zlib.crc32(words[i]) % FILTER for i in other]
         if len(self.filters[0]):
             ranks[(ranks == RARE) & passes(self.filters[0], hashes)] = UNRANKED
         units, total = ranks, hashes
