@@ -188,6 +188,14 @@ def test_neighbours_recall_ties_and_odd_vectors(spark):
     assert neighbours.search(df.where("vec_id is null")).count() == 0
 
 
+def test_neighbours_of_vectors_without_clusters(spark):
+    x = np.random.default_rng(5).normal(size=(6_000, 48))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in neighbours.search(df, list_rows=100, piece_rows=2_500).collect()}
+    best = {(q, int(i)) for q in range(0, 6_000, 100) for i in np.argsort(((x - x[q]) ** 2).sum(1))[1:11]}
+    assert len(found) == 600 and len(found & best) >= 0.97 * 600
+
+
 def test_leaks_whole_changed_and_none(spark):
     rng = random.Random(6)
     items = [(i, " ".join(words(rng, rng.randint(15, 60)))) for i in range(30)] + [(90, None), (91, "a b"), (92, "")]
