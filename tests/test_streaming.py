@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import archive, ingest, traffic
 from tidemark.operators.catalog import tenant_catalog
+from tidemark.plans import streams
 from tidemark.sinks import event_tables
 from tidemark.sources.topics import POSITIONS_SCHEMA, TOPIC_TABLE_SCHEMA, WEB_HITS_SCHEMA, file_topics, starting_offsets
 from tidemark.streaming import jobs
@@ -182,3 +183,16 @@ def test_keys_of_past_days_leave_the_state(spark, scratch):
     finally:
         query.stop()
     assert kept[-1] == 2  # the address and the visitor
+
+
+def _tables_of_several_files(spark, root):
+    _lines(spark).repartition(3).write.parquet(f"{root}/tslog_lines.parquet")
+    _catalog(spark).write.parquet(f"{root}/schema_columns.parquet")
+    return root
+
+
+def test_take_over_reads_a_topic_table_of_several_files(spark, scratch):
+    saved = spark.createDataFrame([("t1", 0, 3)], POSITIONS_SCHEMA)
+    rows, reached = streams.take_over(spark, _tables_of_several_files(spark, scratch), saved)
+    assert sorted(r.kafka_offset for r in rows.collect()) == [4, 4, 6, 9]
+    assert [tuple(r) for r in reached.collect()] == [("t1", 0, 9)]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.catalog import tenant_catalog
 from tidemark.session import job_dir
-from tidemark.sources.tables import load
+from tidemark.sources.tables import load, table_path
 from tidemark.sources.topics import TOPIC_COLUMNS, file_topics
 from tidemark.streaming import jobs
 from tidemark.streaming.ingest import IngestTargets, run_to_end, saved_positions, start_ingest
@@ -24,7 +24,11 @@ INGEST_SCHEMA = ("tenant string, table_name string, kafka_partition int, kafka_o
 
 
 def topic_source(spark: SparkSession, root: str, tenants=None, start=None) -> DataFrame:
-    return file_topics(spark, root, tenants=tenants, glob="tslog_lines.parquet", start=start)
+    """The topic table as a stream, whether it is one file or a folder of them.
+
+    Spark takes a plain path for a folder, but opens whatever a pattern matches.
+    """
+    return file_topics(spark, table_path(root, "tslog_lines").removesuffix("t") + "[t]", tenants=tenants, start=start)
 
 
 def topic_stream(spark: SparkSession, root: str, tenants=TENANTS, start=None) -> DataFrame:

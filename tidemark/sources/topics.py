@@ -45,7 +45,7 @@ def kafka_topics(spark: SparkSession, servers: str, topics: dict[str, str], star
                                 F.col("value").cast("string").alias("value"))
 
 
-def file_topics(spark: SparkSession, folder: str, tenants=None, glob: str | None = None,
+def file_topics(spark: SparkSession, folder: str, tenants=None,
                 max_files_per_trigger: int | None = None, schema: str = TOPIC_TABLE_SCHEMA,
                 start: DataFrame | dt.datetime | None = None) -> DataFrame:
     """Topic rows from Parquet files in ``folder``, oldest file first.
@@ -54,8 +54,6 @@ def file_topics(spark: SparkSession, folder: str, tenants=None, glob: str | None
     goes on after the offset saved for it, and one without is read from its earliest.
     """
     reader = spark.readStream.schema(schema).format("parquet")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.load(folder)
