@@ -196,3 +196,8 @@ def test_take_over_reads_a_topic_table_of_several_files(spark, scratch):
     rows, reached = streams.take_over(spark, _tables_of_several_files(spark, scratch), saved)
     assert sorted(r.kafka_offset for r in rows.collect()) == [4, 4, 6, 9]
     assert [tuple(r) for r in reached.collect()] == [("t1", 0, 9)]
+
+
+def test_throughput_counts_every_file_of_the_topic_table(spark, scratch):
+    timings = streams.ingest_throughput(spark, _tables_of_several_files(spark, scratch))
+    assert tuple(timings.agg(F.sum("lines"), F.sum("loaded")).first()) == (10, 7)
