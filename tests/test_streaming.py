@@ -201,3 +201,8 @@ def test_take_over_reads_a_topic_table_of_several_files(spark, scratch):
 def test_throughput_counts_every_file_of_the_topic_table(spark, scratch):
     timings = streams.ingest_throughput(spark, _tables_of_several_files(spark, scratch))
     assert tuple(timings.agg(F.sum("lines"), F.sum("loaded")).first()) == (10, 7)
+
+
+def test_archive_stream_takes_every_file_of_the_topic_table(spark, scratch):
+    lake = streams.stream_archive(spark, _tables_of_several_files(spark, scratch))
+    assert sorted(r.payload for r in lake.collect()) == sorted(r.payload for r in archive.split_tag(_lines(spark)).collect())
