@@ -206,3 +206,8 @@ def test_throughput_counts_every_file_of_the_topic_table(spark, scratch):
 def test_archive_stream_takes_every_file_of_the_topic_table(spark, scratch):
     lake = streams.stream_archive(spark, _tables_of_several_files(spark, scratch))
     assert sorted(r.payload for r in lake.collect()) == sorted(r.payload for r in archive.split_tag(_lines(spark)).collect())
+
+
+def test_ingest_loads_every_file_of_the_topic_table(spark, scratch):
+    rows = streams.stream_ingest(spark, _tables_of_several_files(spark, scratch))
+    assert sorted(r.kafka_offset for r in rows.collect()) == [0, 1, 2, 4, 4, 6, 9]
