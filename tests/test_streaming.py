@@ -211,3 +211,9 @@ def test_archive_stream_takes_every_file_of_the_topic_table(spark, scratch):
 def test_ingest_loads_every_file_of_the_topic_table(spark, scratch):
     rows = streams.stream_ingest(spark, _tables_of_several_files(spark, scratch))
     assert sorted(r.kafka_offset for r in rows.collect()) == [0, 1, 2, 4, 4, 6, 9]
+
+
+def test_running_counts_cover_every_file_of_the_topic_table(spark, scratch):
+    counts = streams.stream_table_counts(spark, _tables_of_several_files(spark, scratch))
+    assert {(r.table_name, r.rows) for r in counts.groupBy("table_name").agg(F.sum("rows").alias("rows")).collect()} == \
+        {("coin_flow", 5), ("old_flow", 2)}
