@@ -217,3 +217,8 @@ def test_running_counts_cover_every_file_of_the_topic_table(spark, scratch):
     counts = streams.stream_table_counts(spark, _tables_of_several_files(spark, scratch))
     assert {(r.table_name, r.rows) for r in counts.groupBy("table_name").agg(F.sum("rows").alias("rows")).collect()} == \
         {("coin_flow", 5), ("old_flow", 2)}
+
+
+def test_topics_hold_every_file_of_the_topic_table(spark, scratch):
+    rows = streams.topic_stream(spark, _tables_of_several_files(spark, scratch), tenants=["t1"])
+    assert sorted(r.kafka_offset for r in rows.collect()) == [0, 1, 2, 3, 4, 4, 6, 7, 8, 9]
