@@ -222,3 +222,17 @@ def test_running_counts_cover_every_file_of_the_topic_table(spark, scratch):
 def test_topics_hold_every_file_of_the_topic_table(spark, scratch):
     rows = streams.topic_stream(spark, _tables_of_several_files(spark, scratch), tenants=["t1"])
     assert sorted(r.kafka_offset for r in rows.collect()) == [0, 1, 2, 3, 4, 4, 6, 7, 8, 9]
+
+
+def test_first_seen_keys_live_in_an_aggregation(spark, scratch):
+    line = "|".join(["/", "p", "t", "u", "s", "c", "l", "0", "1", "", "r", "", "ua", "001", "s1_0_1772300000000", "10.0.0.1"])
+    # the second file holds a hit with an earlier clock, which is no first arrival any more
+    hits = spark.createDataFrame([(0, 1, dt.datetime(2026, 3, 2), line), (0, 2, dt.datetime(2026, 3, 1), line)], WEB_HITS_SCHEMA)
+    _spool(hits, f"{scratch}/hits", [[1], [2]])
+    source = file_topics(spark, f"{scratch}/hits", schema=WEB_HITS_SCHEMA, max_files_per_trigger=1)
+    query = jobs.first_seen_stream(source, f"{scratch}/flags", f"{scratch}/ckpt", {"availableNow": True})
+    run_to_end(query)
+    flags = spark.read.parquet(f"{scratch}/flags").select("kafka_offset", "pv", "uv", "vv", "newip", "newcust")
+    assert sorted(tuple(r) for r in flags.collect()) == [(1, 1, 1, 1, 1, 1), (2, 1, 0, 0, 0, 0)]
+    # Spark's own aggregation keeps the keys: no Python function is called for each of them
+    assert {o.operatorName for p in query.recentProgress for o in p.stateOperators} == {"stateStoreSave"}

@@ -99,7 +99,7 @@ def earliest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def first_seen_stream(source: DataFrame, path: str, checkpoint: str, trigger=None, keep_days: float | None = None) -> StreamingQuery:
     """Flag each hit that is the first arrival of its visitor/session (per day), address or visitor (ever).
 
-    Spark's state store knows which keys were seen.  Hits of one micro-batch count in order of
+    An aggregation in Spark's state store knows the first arrival of every key.  Hits of one micro-batch count in order of
     ``kafka_ts``, partition and offset; a key seen in an earlier batch is never new, whatever the
     clock says.  A hit's own id is such a key too, so redelivered hits count once.  A replayed batch overwrites its own ``batch_id`` partition below ``path``.
 
@@ -111,7 +111,7 @@ def first_seen_stream(source: DataFrame, path: str, checkpoint: str, trigger=Non
     arrivals = session_hits(source, "kafka_ts").select(*ARRIVAL, "uvid", "ssid", "sstime", "cip", F.col("day").alias("hit_day"),
                            F.explode(F.concat(flag_keys(), F.array(own))).alias("key")).select(*ARRIVAL, *HIT, "key.*")
     rows = T.StructType([arrivals.schema[c] for c in [*KEY, *ARRIVAL, *HIT]])
-    for_ever, timeout = {"newip", "newcust"}, GroupStateTimeout.NoTimeout if keep_days is None else GroupStateTimeout.ProcessingTimeTimeout
+    for_ever = {"newip", "newcust"}
 
     def judge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
@@ -121,11 +121,18 @@ def first_seen_stream(source: DataFrame, path: str, checkpoint: str, trigger=Non
         if not state.exists:
             state.update((True,))
             yield first[rows.names]
-        if keep_days is not None and key[0] not in for_ever:
+        if key[0] not in for_ever:
             state.setTimeoutDuration(int(keep_days * 86_400_000))
 
-    new = (arrivals.select(*rows.names).mapInPandas(earliest, rows).groupBy(*KEY)
-           .applyInPandasWithState(judge, rows, "seen boolean", "update", timeout))
+    if keep_days is None:
+        # the current time is one and the same within a batch, so a key is new if its first batch is its last one
+        hit_only = [F.when(F.col("flag") == "hit", F.col(c)).alias(c) for c in HIT]
+        new = (arrivals.withColumn("batch_time", F.current_timestamp()).groupBy(*KEY)
+               .agg(F.min(F.struct("batch_time", *ARRIVAL, *hit_only)).alias("first"), F.max("batch_time").alias("last"))
+               .where(F.col("first.batch_time") == F.col("last")).select(*KEY, "first.*"))
+    else:
+        new = (arrivals.select(*rows.names).mapInPandas(earliest, rows).groupBy(*KEY)
+               .applyInPandasWithState(judge, rows, "seen boolean", "update", GroupStateTimeout.ProcessingTimeTimeout))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         hit = F.max(F.when(F.col("flag") == "hit", F.struct(*HIT))).alias("hit")
