@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import archive, churn
 from tidemark.operators.catalog import tenant_catalog
-from tidemark.operators.ingest import insert_statements
+from tidemark.operators.ingest import insert_statements, spread_lines
+from tidemark.plans.logs import replay_folders
 from tidemark.sinks.exports import json_export_by, write_statements
 from tidemark.sources.tables import load
 from tidemark.sources.topics import TOPIC_TABLE_SCHEMA
@@ -101,3 +102,19 @@ def test_a_large_table_spans_files_and_statements_escape_apostrophes(spark, scra
     found = [line for part in parts for line in open(part).read().splitlines()]
     assert len(parts) > 1
     assert found == [f"insert into coin_flow(`event_time`,`note`) values ('{i}','it\\'s');" for i in range(400)]
+
+
+def test_a_replay_keeps_no_large_file_in_one_piece(spark, scratch):
+    # made-up log lines, all of them rejected
+    day = dt.date(2026, 3, 2)
+    lines = spark.createDataFrame([("t1", 0, i, dt.datetime(2026, 3, 2), day, f"bad line {i}") for i in range(4000)],
+                                  "tenant string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, report_day date, value string")
+    catalog = spark.createDataFrame([("t1", "coin_flow", ["event_time"], ["bigint"], 1, None)],
+                                    "tenant string, table_name string, columns array<string>, data_types array<string>, "
+                                    "n_columns int, table_created timestamp")
+    pieces = spread_lines(lines.coalesce(1), most_rows=100).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in pieces) == 4000 and max(r["count"] for r in pieces) < 200
+
+    targets = replay_folders(spark, lines.repartition(4), catalog, f"{scratch}/replay")
+    assert len(glob.glob(f"{targets.audit}/tenant=t1/report_day={day}/part-*")) == 1
+    assert spark.read.parquet(targets.audit).count() == 4000

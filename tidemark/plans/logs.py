@@ -128,11 +128,12 @@ def replay_folders(spark: SparkSession, lines: DataFrame, catalog: DataFrame, ou
             .select("tenant", F.col("day").cast("date").alias("report_day"))
         lines = lines.join(cat.bounded_broadcast(keys), ["tenant", "report_day"], "left_semi")
     targets = IngestTargets(out)
-    judged = ingest.judge_lines(lines, catalog).persist()
+    judged = ingest.judge_lines(ingest.spread_lines(lines), catalog).persist()
     try:
         event_tables.write_events(ingest.with_fields(judged), targets.log, catalog, "report_day")
         audit = (judged.withColumn("reason", ingest.audit_reason(judged)).where(F.col("reason").isNotNull())
-                 .select("tenant", "kafka_partition", "kafka_offset", "reason", "value", "report_day"))
+                 .select("tenant", "kafka_partition", "kafka_offset", "reason", "value", "report_day")
+                 .hint("rebalance", "tenant", "report_day"))
         (audit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("tenant", "report_day").parquet(targets.audit))
     finally:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.timefmt import LOCAL_OFFSET_HOURS, local_day_of_ts
-from tidemark.operators.ingest import audit_reason, judge_lines, with_fields
+from tidemark.operators.ingest import audit_reason, judge_lines, spread_lines, with_fields
 from tidemark.sinks import event_tables
 from tidemark.sources.topics import POSITIONS_SCHEMA
 
@@ -104,7 +104,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, catalogs
     if "report_day" not in batch.columns:
         batch = batch.withColumn("report_day", local_day_of_ts(F.col("kafka_ts")))
     as_of = _as_of_midnight() if refresh_by_day else None
-    judged = judge_lines(batch, catalog, as_of).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    judged = judge_lines(spread_lines(batch), catalog, as_of).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         loaded = with_fields(judged)
