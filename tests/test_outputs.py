@@ -53,6 +53,14 @@ def test_a_redo_of_one_source_file_replaces_that_file(spark, scratch):
     assert {(r.source_file, r.lines) for r in archive.lake_counts(spark, table).collect()} == {("a.log", 1), (odd, 1)}
 
 
+def test_folders_of_a_small_lake_are_written_by_many_tasks(spark, scratch):
+    lines = _lake_lines(spark, [(1 + i % 28, f"{i % 5}.log", f"coin_flow|{i}") for i in range(280)])
+    archive.write_lake(archive.split_tag(lines), f"{scratch}/lake", by_source_file=True)
+    files = glob.glob(f"{scratch}/lake/**/part-*", recursive=True)
+    assert len({os.path.dirname(f) for f in files}) == 140
+    assert len({os.path.basename(f).split("-")[1] for f in files}) >= min(28, spark.sparkContext.defaultParallelism)
+
+
 def test_json_export_one_file_per_folder(spark, small, scratch):
     profile = load(spark, small, "player_profile")
     json_export_by(profile, f"{scratch}/json", "vip")

@@ -39,23 +39,33 @@ def raw_folder(lines: DataFrame, tenant: str, day) -> DataFrame:
                        & F.col("value").isNotNull())
 
 
-def write_lake(rows: DataFrame, folder: str, by_source_file: bool = False) -> None:
+def write_lake(rows: DataFrame, folder: str, by_source_file: bool = False, most_rows: int = 200_000) -> None:
     """Write ``payload`` text under tenant/table_name/report_time[/source_file] of a new folder.
 
-    The rebalance hint lets adaptive execution split a hot folder (one table
-    can hold a third of the lines) over several tasks and files.
+    A lake is many small folders, and creating one takes longer than writing its lines.  So the lines
+    are dealt out by day to all cores, however few bytes they are; the hash of the payload lets a hot
+    folder (one table can hold a third of the lines) go on in the next task.
     """
     parts = LAKE_PARTITIONS + (["source_file"] if by_source_file else [])
+    pieces = max(4 * rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // most_rows))
     (rows.select(F.col("payload").alias("value"), "tenant", "table_name",
                  F.col("report_day").alias("report_time"), *(["source_file"] if by_source_file else []))
-     .hint("rebalance", *parts).write.partitionBy(*parts).text(folder))
+     .repartitionByRange(pieces, "report_time", *[p for p in parts if p != "report_time"], F.xxhash64("value"))
+     .write.partitionBy(*parts).text(folder))
+
+
+def written_folders(spark: SparkSession, run: str, keys: list[str]) -> list[dict[str, str]]:
+    """The partitions below a written folder, by their files' names alone: the text of each key, and ``folder``."""
+    files = spark.read.option("recursiveFileLookup", True).text(run).inputFiles()
+    folders = sorted({unquote(file).rsplit("/", 1)[0] for file in files})
+    return [{key: unquote(part.split("=", 1)[1]) for key, part in zip(keys, folder.split("/")[-len(keys):])} | {"folder": folder}
+            for folder in folders]
 
 
 def folder_counts(lake: DataFrame) -> DataFrame:
-    """Per written folder: archived lines, payload characters and where the folder lies."""
+    """Per written folder: archived lines and payload characters."""
     keys = [c for c in lake.columns if c != "value"]
-    return lake.groupBy(*keys).agg(F.count("*").alias("lines"), F.sum(F.length("value")).cast("bigint").alias("payload_chars"),
-                                   F.min("_metadata.file_path").alias("file"))
+    return lake.groupBy(*keys).agg(F.count("*").alias("lines"), F.sum(F.length("value")).cast("bigint").alias("payload_chars"))
 
 
 def archive_lines(lines: DataFrame, lake: str, table: str, days=None, source_files=None,
@@ -76,9 +86,7 @@ def archive_lines(lines: DataFrame, lake: str, table: str, days=None, source_fil
     schema = FILE_LAKE_SCHEMA if by_source_file else LAKE_SCHEMA
     try:
         write_lake(split_tag(chosen), run, by_source_file)
-        some = spark.read.text(run).inputFiles()  # without a folder to find them in, keys can't be read
-        written = folder_counts(spark.read.schema(schema).text(run)).collect() if some else []
-        show_partitions(spark, table, lake, schema, written, days, source_files)
+        show_partitions(spark, table, lake, schema, written_folders(spark, run, _keys(schema)), days, source_files)
         outcome = "ok"
     except Exception as exc:
         log.exception("archive run %s failed", run)
@@ -86,6 +94,10 @@ def archive_lines(lines: DataFrame, lake: str, table: str, days=None, source_fil
     return dict.fromkeys(tenants, outcome)
 
 
+def _keys(schema: str) -> list[str]:
+    return [c.split()[0] for c in schema.split(", ")[1:]]
+
+
 def _spec(row: dict, keys: list[str]) -> str:
     text = lambda value: str(value).replace("\\", "\\\\").replace("'", "\\'")
     return "PARTITION (" + ", ".join(f"{k}='{text(row[k])}'" for k in keys) + ")"
@@ -97,7 +109,7 @@ def show_partitions(spark: SparkSession, table: str, lake: str, schema: str, wri
     Partitions of the covered days and source files that were not written again leave the table.
     The list of partitions is metadata (tenants x tables x days), so it is worked on here.
     """
-    keys = [c.split()[0] for c in schema.split(", ")[1:]]
+    keys = _keys(schema)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING text PARTITIONED BY ({', '.join(keys)}) LOCATION '{lake}'")
     covered = spark.sql(f"SHOW PARTITIONS {table}").select(
         *[partition_value(k).alias(k) for k in keys]).where(
@@ -107,7 +119,7 @@ def show_partitions(spark: SparkSession, table: str, lake: str, schema: str, wri
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS " + ", ".join(_spec(r.asDict(), keys) for r in covered[i:i + 500]))
     for i in range(0, len(written), 500):
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(
-            f"{_spec(r.asDict(), keys)} LOCATION '{unquote(r.file).rsplit('/', 1)[0]}'" for r in written[i:i + 500]))
+            f"{_spec(r, keys)} LOCATION '{r['folder']}'" for r in written[i:i + 500]))
 
 
 def partition_value(key: str):
@@ -117,7 +129,7 @@ def partition_value(key: str):
 
 def lake_counts(spark: SparkSession, table: str) -> DataFrame:
     """Archived lines and payload characters of every partition that the lake's table shows."""
-    return folder_counts(spark.table(table)).drop("file").withColumnRenamed("report_time", "report_day")
+    return folder_counts(spark.table(table)).withColumnRenamed("report_time", "report_day")
 
 
 def registered_partitions(spark: SparkSession, table: str) -> DataFrame:
