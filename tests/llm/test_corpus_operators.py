@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -153,6 +154,21 @@ def test_suffix_order_survives_hash_collisions(monkeypatch):
     assert repeats.common(a, b, 2, [1] * 11) == 7
 
 
+def test_sorting_a_large_group_takes_little_memory():
+    rng = random.Random(3)
+    core = rng.randbytes(300)
+    texts = [rng.randbytes(150) + core + rng.randbytes(150) for _ in range(300)]  # made up for the test
+    tracemalloc.start()
+    try:
+        found = repeats.repeated_starts([repeats.Context(t, 200) for t in texts], 290)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    starts = [{s for a, z in own for s in range(a, z + 1)} for own in found]
+    assert all(set(range(150, 161)) <= s for s in starts)
+    assert peak < 15 * sum(map(len, texts))
+
+
 def test_language_accuracy_and_odd_texts(spark):
     rng = random.Random(2)
     stems = {"xx": "an er th in on", "yy": "ou eau ai qu é", "zz": "ich sch ung ü ei"}
